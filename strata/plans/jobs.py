@@ -14,7 +14,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.plans import checks, gold, silver
+from strata.plans import checks, gold, reports, silver
 from strata.sources.storage import read_source
 
 BRONZE_TABLES = (
@@ -57,7 +57,7 @@ def silver_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lenient silver sales: impossible dates and zero divisors become NULL."""
-    return silver.silver_sales(read_source(spark, data_dir, "crm_sales_details"), _now(), strict=False)
+    return _lenient_sales(spark, data_dir)
 
 
 def silver_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,3 +146,66 @@ def dq_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_crm_erp_match(spark: SparkSession, data_dir: str) -> DataFrame:
     s = silver_tables(spark, data_dir)
     return checks.customer_crm_erp_match(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"])
+
+
+# -- reports ----------------------------------------------------------------
+
+
+def _lenient_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    return silver.silver_sales(read_source(spark, data_dir, "crm_sales_details"), _now(), strict=False)
+
+
+def _sales_report(fn):
+    def job(spark: SparkSession, data_dir: str) -> DataFrame:
+        return fn(_lenient_sales(spark, data_dir))
+
+    job.__doc__ = fn.__doc__
+    return job
+
+
+customer_sales_summary = _sales_report(reports.customer_sales_summary)
+product_sales_summary = _sales_report(reports.product_sales_summary)
+order_shipping_lead_times = _sales_report(reports.order_shipping_lead_times)
+late_shipments = _sales_report(reports.late_shipments)
+cohort_retention = _sales_report(reports.cohort_retention)
+customer_rfm_segments = _sales_report(reports.customer_rfm_segments)
+approx_distinct_customers_by_month = _sales_report(reports.approx_distinct_customers_by_month)
+approx_order_value_quantiles = _sales_report(reports.approx_order_value_quantiles)
+approx_top_products = _sales_report(reports.approx_top_products)
+
+
+def sales_by_category_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = silver_tables(spark, data_dir)
+    products = gold.dim_products(s["crm_prd_info"], s["erp_px_cat_g1v2"])
+    return reports.sales_by_category_month(s["crm_sales_details"], products)
+
+
+def top_products_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = silver_tables(spark, data_dir)
+    products = gold.dim_products(s["crm_prd_info"], s["erp_px_cat_g1v2"])
+    return reports.top_products_by_category(s["crm_sales_details"], products)
+
+
+def sales_by_country_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = silver_tables(spark, data_dir)
+    return reports.sales_by_country_year(
+        s["crm_sales_details"], s["crm_cust_info"], s["erp_loc_a101"]
+    )
+
+
+def sales_by_customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    g = gold_tables(spark, data_dir)
+    return reports.sales_by_customer_profile(g["fact_sales"], g["dim_customers"])
+
+
+def point_in_time_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = silver_tables(spark, data_dir)
+    return reports.point_in_time_fact_sales(s["crm_sales_details"], s["crm_prd_info"])
+
+
+def product_cost_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.product_cost_changes(silver_products(spark, data_dir))
+
+
+def repeated_sales_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.repeated_sales_lines(read_source(spark, data_dir, "crm_sales_details"))

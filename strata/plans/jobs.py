@@ -13,9 +13,11 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from strata.plans import checks, gold, reports, silver
-from strata.sources.storage import read_source
+from strata.plans import checks, gold, incremental, reports, silver
+from strata.sources import feeds
+from strata.sources.storage import read_source, scratch_path
 
 BRONZE_TABLES = (
     "crm_cust_info",
@@ -209,3 +211,48 @@ def product_cost_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_sales_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.repeated_sales_lines(read_source(spark, data_dir, "crm_sales_details"))
+
+
+# -- delivered feeds --------------------------------------------------------
+
+
+def feed_ingest_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Status of every delivered data line: ok, field_count, bad_value or too_long."""
+    parsed = feeds.parse_lines(read_source(spark, data_dir, "feed_lines"))
+    return parsed.select("file_name", "line_no", "feed", "status")
+
+
+def _in_two_deliveries(spark: SparkSession, data_dir: str, label: str, merge):
+    """Apply the delivered files in two batches (before and after the middle
+    of the delivery period), the way a daily job would catch up."""
+    lines = read_source(spark, data_dir, "feed_lines")
+    bounds = lines.agg(F.min("received_at").alias("lo"), F.max("received_at").alias("hi")).first()
+    root = scratch_path(spark, label)
+    if bounds["lo"] is not None:
+        middle = bounds["lo"] + (bounds["hi"] - bounds["lo"]) / 2
+        merge(spark, root, lines.where(F.col("received_at") < F.lit(middle)))
+    return merge(spark, root, lines)
+
+
+def sales_incremental_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    base = read_source(spark, data_dir, "crm_sales_details")
+    return _in_two_deliveries(
+        spark, data_dir, "sales-append",
+        lambda s, root, lines: incremental.append_sales(s, root, base, lines),
+    )
+
+
+def customer_feed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    base = read_source(spark, data_dir, "crm_cust_info")
+    return _in_two_deliveries(
+        spark, data_dir, "customer-upsert",
+        lambda s, root, lines: incremental.upsert_customers(s, root, base, lines),
+    )
+
+
+def product_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    base = read_source(spark, data_dir, "crm_prd_info")
+    return _in_two_deliveries(
+        spark, data_dir, "product-merge",
+        lambda s, root, lines: incremental.merge_products(s, root, base, lines),
+    )

@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.plans import checks, gold, incremental, reports, silver
+from strata.plans import checks, gold, incremental, loads, reports, silver
 from strata.sources import feeds
 from strata.sources.storage import read_source, scratch_path
 
@@ -256,3 +256,13 @@ def product_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, data_dir, "product-merge",
         lambda s, root, lines: incremental.merge_products(s, root, base, lines),
     )
+
+
+# -- layer loads ------------------------------------------------------------
+
+
+def load_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild silver from the folder's tables (as bronze) into a new warehouse
+    folder, leniently, with one load timestamp; returns per-table status."""
+    root = scratch_path(spark, "warehouse")
+    return loads.load_silver(spark, root, bronze_tables(spark, data_dir), strict=False)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from strata.plans import checks, gold, incremental, loads, reports, silver
 from strata.sources import feeds
 from strata.sources.storage import read_source, scratch_path
+from strata.streaming import feeds as streams
 
 BRONZE_TABLES = (
     "crm_cust_info",
@@ -266,3 +267,44 @@ def load_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     folder, leniently, with one load timestamp; returns per-table status."""
     root = scratch_path(spark, "warehouse")
     return loads.load_silver(spark, root, bronze_tables(spark, data_dir), strict=False)
+
+
+# -- streams ----------------------------------------------------------------
+
+
+def _stream_folders(spark: SparkSession, label: str) -> tuple[str, str]:
+    out = scratch_path(spark, label)
+    return out, f"{out}/_checkpoint"
+
+
+def _feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return streams.read_feed_lines(spark, data_dir, pattern="feed_lines.parquet")
+
+
+def sales_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream delivered sales lines into a cleaned sales table (and bad lines
+    into a quarantine table); returns the sales table."""
+    out, checkpoint = _stream_folders(spark, "sales-stream")
+    streams.ingest_sales(_feed_stream(spark, data_dir), f"{out}/sales", checkpoint)
+    streams.quarantine_lines(
+        _feed_stream(spark, data_dir), f"{out}/quarantine", f"{out}/_quarantine_checkpoint"
+    )
+    return spark.read.parquet(f"{out}/sales")
+
+
+def sales_stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    out, checkpoint = _stream_folders(spark, "daily-revenue")
+    streams.run_daily_revenue(_feed_stream(spark, data_dir), out, checkpoint)
+    return streams.daily_revenue(spark, out)
+
+
+def feed_arrival_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    out, checkpoint = _stream_folders(spark, "arrival-monitor")
+    streams.run_arrival_monitor(_feed_stream(spark, data_dir), out, checkpoint)
+    return streams.arrival_monitor(spark, out)
+
+
+def feed_resend_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+    out, checkpoint = _stream_folders(spark, "resend-detection")
+    streams.run_resend_detection(_feed_stream(spark, data_dir), out, checkpoint)
+    return streams.resent_lines(spark, out)

@@ -99,17 +99,25 @@ def int_to_date(c: Column | str, strict: bool = True) -> Column:
 
     NULL, 0 and values whose decimal text (sign included) is not 8 characters
     long give NULL.  An 8-character value that spells no real day (for
-    example 20230230) raises in strict mode and gives NULL otherwise.
+    example 20230230, or a negative number) raises in strict mode and gives
+    NULL otherwise.  The value is split arithmetically, which avoids
+    formatting and re-parsing text for every row.
     """
     col = _col(c)
-    text = col.cast("string")
-    shaped = col.isNotNull() & (col != 0) & (F.length(text) == 8)
-    parsed = F.try_to_date(text, "yyyyMMdd")
+    shaped = col.isNotNull() & (col != 0) & (F.length(col.cast("string")) == 8)
+    year = F.floor(col / 10000).cast("int")
+    month = (F.floor(col / 100) % 100).cast("int")
+    day = (col % 100).cast("int")
+    month_ok = (col > 0) & month.between(1, 12)
+    last_day = F.dayofmonth(F.last_day(F.make_date(year, month, F.lit(1))))
+    real = F.when(month_ok, day.between(F.lit(1), last_day)).otherwise(F.lit(False))
+    parsed = F.when(real, F.make_date(year, month, day))
     if strict:
-        parsed = F.when(
-            parsed.isNull(),
-            F.raise_error(F.concat(F.lit("not a calendar date: "), text)).cast("date"),
-        ).otherwise(parsed)
+        parsed = F.when(real, F.make_date(year, month, day)).otherwise(
+            F.raise_error(
+                F.concat(F.lit("not a calendar date: "), col.cast("string"))
+            ).cast("date")
+        )
     return F.when(shaped, parsed)
 
 

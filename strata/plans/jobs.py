@@ -210,6 +210,10 @@ def product_cost_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.product_cost_changes(silver_products(spark, data_dir))
 
 
+def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.customer_identity_groups(read_source(spark, data_dir, "crm_cust_info"))
+
+
 def repeated_sales_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.repeated_sales_lines(read_source(spark, data_dir, "crm_sales_details"))
 

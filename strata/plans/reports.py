@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.operators.dimensional import bounded_broadcast, enable_skew_handling
+from strata.operators.graph import bipartite_components
 from strata.operators.ordering import count_before
 from strata.plans.silver import DEFAULT_AS_OF
 
@@ -560,3 +561,30 @@ REPORTS_SQL = {
         HAVING count(*) >= 0.01 * (SELECT count(*) FROM silver_sales
                                    WHERE sls_prd_key IS NOT NULL)""",
 }
+
+
+def customer_identity_groups(raw_customers: DataFrame) -> DataFrame:
+    """One identity per group of customer ids linked through shared customer numbers.
+
+    Ids and space-trimmed customer numbers are the nodes; each raw row with
+    both links its id to its number.  A group's id is its smallest customer
+    id; its size counts distinct ids and its key count distinct numbers.
+    """
+    rows = raw_customers.select(
+        F.col("cst_id").alias("id"), F.trim(F.col("cst_key")).alias("key")
+    ).where(F.col("id").isNotNull())
+    ids = rows.select("id")
+    edges = rows.where(F.col("key").isNotNull())
+    labels, key_labels = bipartite_components(edges, ids)
+    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
+    keys = key_labels.groupBy("label").agg(F.count(F.lit(1)).alias("key_count"))
+    return (
+        labels.join(sizes, "label")
+        .join(keys, "label", "left")
+        .select(
+            F.col("id").cast("long").alias("cst_id"),
+            F.col("label").cast("long").alias("group_id"),
+            F.col("group_size").cast("long"),
+            F.coalesce(F.col("key_count"), F.lit(0)).cast("long").alias("key_count"),
+        )
+    )

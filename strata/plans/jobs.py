@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.plans import checks, gold, incremental, loads, reports, silver
+from strata.plans import checks, gold, incremental, loads, models, reports, silver
 from strata.sources import feeds
 from strata.sources.storage import read_source, scratch_path
 from strata.streaming import feeds as streams
@@ -312,3 +312,25 @@ def feed_resend_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     out, checkpoint = _stream_folders(spark, "resend-detection")
     streams.run_resend_detection(_feed_stream(spark, data_dir), out, checkpoint)
     return streams.resent_lines(spark, out)
+
+
+# -- models -----------------------------------------------------------------
+
+
+def demand_forecast_by_product_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = silver_tables(spark, data_dir)
+    return models.demand_forecast_by_product_month(s["crm_sales_details"], s["crm_prd_info"])
+
+
+def repeat_purchase_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = silver_tables(spark, data_dir)
+    return models.repeat_purchase_model(
+        s["crm_sales_details"], s["crm_cust_info"], s["erp_cust_az12"]
+    )
+
+
+def customer_segments_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = silver_tables(spark, data_dir)
+    return models.customer_segments_clustering(
+        s["crm_sales_details"], s["crm_cust_info"], s["erp_cust_az12"], silver.DEFAULT_AS_OF
+    )

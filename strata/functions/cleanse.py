@@ -104,7 +104,8 @@ def int_to_date(c: Column | str, strict: bool = True) -> Column:
     formatting and re-parsing text for every row.
     """
     col = _col(c)
-    shaped = col.isNotNull() & (col != 0) & (F.length(col.cast("string")) == 8)
+    # Eight characters of decimal text: 8 digits, or a minus sign and 7 digits.
+    shaped = col.between(10_000_000, 99_999_999) | col.between(-9_999_999, -1_000_000)
     year = F.floor(col / 10000).cast("int")
     month = (F.floor(col / 100) % 100).cast("int")
     day = (col % 100).cast("int")

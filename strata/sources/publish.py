@@ -17,7 +17,7 @@ import datetime as dt
 import time
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
@@ -76,13 +76,15 @@ def define_layers(spark: SparkSession, root: str) -> None:
 
 
 def write_table(df: DataFrame, path: str, name: str) -> TableResult:
-    """Write ``df`` to ``path`` (replacing an unpublished attempt) and count its rows
-    with an observation taken during the write, not a second scan."""
+    """Write ``df`` to ``path`` (replacing an unpublished attempt) and count its rows.
+
+    The count reads the written Parquet files, where Spark takes row counts
+    from the file footers instead of scanning the data again.
+    """
     started = time.monotonic()
-    obs = Observation(f"rows_{name}")
     try:
-        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
-        rows = int(obs.get["rows"])
+        df.write.mode("overwrite").parquet(path)
+        rows = df.sparkSession.read.parquet(path).count()
         return TableResult(name, rows, time.monotonic() - started, "ok")
     except Exception as exc:
         state = getattr(exc, "getSqlState", lambda: None)()

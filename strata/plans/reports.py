@@ -19,6 +19,7 @@ from strata.operators.dimensional import bounded_broadcast, enable_skew_handling
 from strata.operators.graph import bipartite_components
 from strata.operators.ordering import count_before
 from strata.plans.silver import DEFAULT_AS_OF
+from strata.sources.storage import materialize
 
 
 def _month(c: str):
@@ -368,6 +369,9 @@ def customer_rfm_segments(sales: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> D
             F.coalesce(F.sum("sls_sales"), F.lit(0)).alias("monetary"),
         )
     )
+    # One row per customer, written once: the three rankings and the count
+    # read it instead of re-aggregating the sales lines.
+    per = materialize(per, "rfm-measures")
     n = per.agg(F.count(F.lit(1))).scalar()
     scored = count_before(per, F.col("recency_days"), "__r", descending=True)
     scored = count_before(scored, F.col("frequency"), "__f")

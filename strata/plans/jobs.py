@@ -334,3 +334,18 @@ def customer_segments_clustering(spark: SparkSession, data_dir: str) -> DataFram
     return models.customer_segments_clustering(
         s["crm_sales_details"], s["crm_cust_info"], s["erp_cust_az12"], silver.DEFAULT_AS_OF
     )
+
+
+# -- added monitoring jobs --------------------------------------------------
+
+
+def dq_raw_customer_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.dq_raw_customer_key(read_source(spark, data_dir, "crm_cust_info"))
+
+
+def fact_sales_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = silver_tables(spark, data_dir)
+    customers = gold.dim_customers(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"])
+    products = gold.dim_products(s["crm_prd_info"], s["erp_px_cat_g1v2"])
+    fact = gold.fact_sales(s["crm_sales_details"], products, customers)
+    return checks.fact_sales_coverage(s["crm_sales_details"], fact)

@@ -50,3 +50,9 @@ def test_scorecard_matches_sql(spark, folder):
     df = jobs.dq_scorecard(spark, folder)
     sql = f"WITH {silver.SILVER_CTES} {checks.DQ_SCORECARD_SQL}"
     assert_same_rows(df, duck(folder), sql)
+
+
+def test_fact_coverage_matches_sql(spark, folder):
+    df = jobs.fact_sales_coverage(spark, folder)
+    sql = f"WITH {silver.SILVER_CTES}, {gold.GOLD_CTES} {checks.FACT_SALES_COVERAGE_SQL}"
+    assert_same_rows(df, duck(folder), sql)

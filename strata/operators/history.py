@@ -12,6 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.operators.dimensional import lookup
+from strata.sources.storage import materialize
+
 
 def require_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Drop rows where any business key is NULL."""
@@ -47,10 +50,36 @@ def close_versions(
     ascending with NULL starts last, then by ``ties`` ascending, NULLs last.
     The last version, and any version followed by an undated one, stays open
     (NULL).  Tied starts give an end one day before the start.
+
+    Equivalent to ``lead(start) - 1`` over a window per key, computed so that
+    no task holds all versions of one key:
+
+    - among versions sharing (key, start), only the last one in tie order
+      looks past its own start; the last one is found with a ``max``
+      aggregation (map-side combined) over the tie order plus a row id that
+      tells identical rows apart;
+    - the next start comes from a window over the *distinct* start dates of
+      a key, which the calendar bounds whatever the number of versions;
+    - rows are tagged with their row id once and written, so both branches
+      see the same ids.
     """
-    order = [F.col(start).asc_nulls_last()] + [F.col(t).asc_nulls_last() for t in ties]
-    w = Window.partitionBy(key).orderBy(*order)
-    return df.withColumn(out, F.date_sub(F.lead(F.col(start)).over(w), 1))
+    tagged = materialize(df.withColumn("__rid", F.monotonically_increasing_id()), "versions")
+    k, s = F.col(key), F.col(start)
+    # Tie order with NULLs last, then the row id.
+    order = F.struct(*[x for t in ties for x in (F.col(t).isNull(), F.col(t))], F.col("__rid"))
+    stats = (
+        tagged.where(s.isNotNull())
+        .groupBy(k.alias("__k"), s.alias("__s"))
+        .agg(F.max(order).alias("__last"))
+    )
+    stats = stats.withColumn("__next", F.lead("__s").over(Window.partitionBy("__k").orderBy("__s")))
+    joined = lookup(tagged, stats, k.eqNullSafe(F.col("__k")) & (s == F.col("__s")))
+    end = (
+        F.when(s.isNull(), F.lit(None).cast("date"))
+        .when(order == F.col("__last"), F.date_sub(F.col("__next"), 1))
+        .otherwise(F.date_sub(s, 1))
+    )
+    return joined.withColumn(out, end).drop("__k", "__s", "__last", "__next", "__rid")
 
 
 def current(df: DataFrame, end: str) -> DataFrame:

@@ -284,14 +284,20 @@ def late_shipments(sales: DataFrame) -> DataFrame:
 
 
 def product_cost_changes(products: DataFrame) -> DataFrame:
-    """Cost changes between consecutive versions of each (category id, product code)."""
+    """Cost changes between consecutive versions of each (category id, product code).
+
+    Copies of a version are adjacent and never differ, so versions collapse
+    to distinct tuples first: the window then holds one row per distinct
+    version, however many copies a version has.
+    """
+    order_cols = ["prd_start_dt", "prd_id", "prd_nm", "prd_cost", "prd_line"]
+    versions = products.select("cat_id", "prd_key", *order_cols).distinct()
     w = Window.partitionBy("cat_id", "prd_key").orderBy(
-        F.col("prd_start_dt").asc_nulls_last(),
-        *[F.col(c).asc_nulls_last() for c in ("prd_id", "prd_nm", "prd_cost", "prd_line")],
+        *[F.col(c).asc_nulls_last() for c in order_cols]
     )
     prev = F.lag("prd_cost").over(w)
     return (
-        products.withColumn("previous_cost", prev)
+        versions.withColumn("previous_cost", prev)
         .where(F.col("previous_cost").isNotNull() & (F.col("previous_cost") != F.col("prd_cost")))
         .select(
             "cat_id",

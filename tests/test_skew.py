@@ -129,3 +129,40 @@ def test_components_with_hot_key(spark):
         comp.setdefault(find(i), []).append(i)
     expected = {i: min(m) for m in comp.values() for i in m}
     assert got == expected
+
+
+def test_close_versions_with_hot_key(spark):
+    from strata.operators.history import close_versions
+    import datetime as dt
+
+    rng = random.Random(11)
+    rows = []
+    for i, k in enumerate(hot_keys(3000)):
+        day = rng.randrange(0, 40)
+        start = None if rng.random() < 0.05 else dt.date(2020, 1, 1) + dt.timedelta(days=day)
+        rows.append(("K%d" % k if k % 50 else None, start, rng.randrange(0, 5), rng.choice(["a", None])))
+    rows += rows[:30]  # exact repeats
+    df = spark.createDataFrame(rows, "k string, s date, t1 int, t2 string")
+    got = Counter(tuple(r) for r in close_versions(df, "k", "s", ["t1", "t2"], "e").collect())
+
+    def sort_key(r):
+        return (r[1] is None, r[1] or dt.date.min, r[2] is None, r[2] or 0, r[3] is None, r[3] or "")
+
+    groups = {}
+    for r in rows:
+        groups.setdefault(r[0], []).append(r)
+    expected = Counter()
+    for members in groups.values():
+        members.sort(key=sort_key)
+        for i, r in enumerate(members):
+            nxt = members[i + 1][1] if i + 1 < len(members) else None
+            expected[(*r, nxt - dt.timedelta(days=1) if nxt else None)] += 1
+    assert got == expected
+
+
+def test_sequence_rows_with_many_copies(spark):
+    rows = [(1, "same")] * 2000 + [(i, "x") for i in range(2, 500)]
+    df = spark.createDataFrame(rows, "a bigint, b string")
+    got = sequence_rows(df, [F.col("a").asc(), F.col("b").asc()], "key", 6).collect()
+    assert sorted(r.key for r in got) == list(range(1, len(rows) + 1))
+    assert sorted(r.key for r in got if r.a == 1) == list(range(1, 2001))

@@ -3,11 +3,13 @@
 Nodes of the first kind carry numeric ids, nodes of the second kind are keys;
 each edge links an id to a key.  Every id starts labelled with itself.  A
 round gives each key the smallest label among its ids, then each id the
-smallest label among its keys, until no label changes.  Both steps are
+smallest label among its keys (and the label of its label), until no label
+changes.  Both steps are
 map-side combined ``min`` aggregations, so a key shared by a large share of
 the ids costs one partial row per task, and the label table is written after
-every round to keep the plan short.  The number of rounds grows with the
-longest chain of id-key links, not with the data size.
+every round to keep the plan short.  With the label-of-label step, the
+number of rounds grows with the logarithm of the longest chain of id-key
+links, not with the data size.
 """
 
 from __future__ import annotations
@@ -36,10 +38,27 @@ def bipartite_components(
         proposed = (
             edges.join(key_labels, "key").groupBy("id").agg(F.min("label").alias("proposed"))
         )
-        updated = labels.join(proposed, "id", "left").select(
-            "id",
-            F.least(F.col("label"), F.coalesce(F.col("proposed"), F.col("label"))).alias("label"),
-            (F.col("proposed") < F.col("label")).alias("changed"),
+        # Pointer jumping: a label is itself an id of the same component, so
+        # its own label may be taken too; long chains then close in a
+        # logarithmic number of rounds.
+        jumped = labels.select(F.col("id").alias("__via"), F.col("label").alias("__jump"))
+        updated = (
+            labels.join(proposed, "id", "left")
+            .join(jumped, F.col("label") == F.col("__via"), "left")
+            .select(
+                "id",
+                F.least(
+                    F.col("label"),
+                    F.coalesce(F.col("proposed"), F.col("label")),
+                    F.coalesce(F.col("__jump"), F.col("label")),
+                ).alias("new_label"),
+                F.col("label"),
+            )
+            .select(
+                "id",
+                F.col("new_label").alias("label"),
+                (F.col("new_label") < F.col("label")).alias("changed"),
+            )
         )
         updated = materialize(updated, "graph-labels")
         labels = updated.select("id", "label")

@@ -60,3 +60,11 @@ def test_chain_and_shared_key(spark):
     df = spark.createDataFrame(rows, "cst_id bigint, cst_key string")
     got = {r.cst_id: tuple(r)[1:] for r in reports.customer_identity_groups(df).collect()}
     assert got == {1: (1, 3, 2), 2: (1, 3, 2), 3: (1, 3, 2), 4: (4, 1, 1), 5: (5, 1, 0)}
+
+
+def test_long_chain(spark):
+    # Made-up chain: id i links to keys k(i) and k(i+1), so all ids form one group.
+    rows = [(i, f"k{i}") for i in range(200)] + [(i, f"k{i + 1}") for i in range(200)]
+    df = spark.createDataFrame(rows, "cst_id bigint, cst_key string")
+    got = {tuple(r)[1:] for r in reports.customer_identity_groups(df).collect()}
+    assert got == {(0, 200, 201)}

@@ -11,19 +11,36 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-# Largest number of rows a lookup side may have to be broadcast to every task.
+# Largest lookup side broadcast to every task: a row count and an estimated
+# size in bytes (text counted at 64 bytes a value).
 BROADCAST_ROW_LIMIT = 1_000_000
+BROADCAST_BYTE_LIMIT = 128 * 1024 * 1024
+_TEXT_BYTES = 64
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast if it holds at most ``max_rows`` rows.
+def _row_bytes(df: DataFrame) -> int:
+    total = 0
+    for field in df.schema.fields:
+        kind = field.dataType
+        total += _TEXT_BYTES if isinstance(kind, (T.StringType, T.BinaryType)) else kind.defaultSize()
+    return max(total, 1)
 
-    The count reads only the columns Spark needs for it, so it is cheap for
-    the small lookup tables it is meant for.  Larger inputs are returned
-    unchanged and joined by shuffle.
+
+def bounded_broadcast(
+    df: DataFrame,
+    max_rows: int = BROADCAST_ROW_LIMIT,
+    max_bytes: int = BROADCAST_BYTE_LIMIT,
+) -> DataFrame:
+    """Mark ``df`` for broadcast if its counted size is within the bounds.
+
+    The count is a map-side combined aggregation that reads no columns it
+    does not need, so one row per task reaches the final count.  Larger
+    inputs are returned unchanged and joined by shuffle.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    rows = df.count()
+    if rows <= max_rows and rows * _row_bytes(df) <= max_bytes:
         return F.broadcast(df)
     return df
 

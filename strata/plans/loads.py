@@ -24,7 +24,6 @@ from strata.sources.schemas import BRONZE, FEED_FILES
 
 BRONZE_TABLES = tuple(BRONZE)
 GOLD_TABLES = ("dim_customers", "dim_products", "fact_sales")
-CHECK_NAMES = checks.SCORECARD_ORDER
 
 
 def new_run_id() -> str:

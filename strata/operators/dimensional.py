@@ -20,12 +20,23 @@ BROADCAST_BYTE_LIMIT = 128 * 1024 * 1024
 _TEXT_BYTES = 64
 
 
+_FIXED_BYTES = {
+    T.BooleanType: 1,
+    T.ByteType: 1,
+    T.ShortType: 2,
+    T.IntegerType: 4,
+    T.DateType: 4,
+    T.FloatType: 4,
+    T.LongType: 8,
+    T.DoubleType: 8,
+    T.TimestampType: 8,
+    T.TimestampNTZType: 8,
+    T.DecimalType: 16,
+}
+
+
 def _row_bytes(df: DataFrame) -> int:
-    total = 0
-    for field in df.schema.fields:
-        kind = field.dataType
-        total += _TEXT_BYTES if isinstance(kind, (T.StringType, T.BinaryType)) else kind.defaultSize()
-    return max(total, 1)
+    return max(sum(_FIXED_BYTES.get(type(f.dataType), _TEXT_BYTES) for f in df.schema.fields), 1)
 
 
 def bounded_broadcast(

@@ -341,6 +341,9 @@ def cohort_retention(sales: DataFrame) -> DataFrame:
         .select(F.col("sls_cust_id").alias("cust"), _month("sls_order_dt").alias("month"))
         .distinct()
     )
+    # One row per customer and active month, written once and read by the
+    # three aggregations below instead of three scans of the sales lines.
+    active = materialize(active, "cohort-activity")
     first = active.groupBy("cust").agg(F.min("month").alias("cohort_month"))
     sizes = first.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
     months_since = (F.year("month") - F.year("cohort_month")) * 12 + (

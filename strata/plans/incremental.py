@@ -130,10 +130,7 @@ def upsert_customers(
     ledger = FileLedger(spark, root)
     last = ledger.last_seq()
     seq = last + 1
-    state = ledger.committed("state")
-    current = (
-        state.where(F.col("seq") == last).drop("seq") if state is not None else base
-    )
+    current = _committed_state(ledger, last, base)
     new = ledger.new_lines(lines)
     rows = feeds.feed_rows(feeds.parse_lines(new), CUSTOMER_FEED)
     merged = _newest_customers(current.unionByName(rows))
@@ -142,6 +139,17 @@ def upsert_customers(
     return customers_table(spark, root, base)
 
 
+def _committed_state(ledger: FileLedger, last: int, base: DataFrame) -> DataFrame:
+    """The state of the last committed batch, or ``base`` before the first one.
+
+    State folders of uncommitted batches (a run stopped before its ledger
+    entry) are never read.
+    """
+    if last == 0:
+        return base
+    return ledger.committed("state").where(F.col("seq") == last).drop("seq")
+
+
 def _newest_customers(raw: DataFrame) -> DataFrame:
     order = [F.col("cst_create_date").desc_nulls_first()] + [
         F.col(c).asc_nulls_last()
@@ -153,9 +161,7 @@ def _newest_customers(raw: DataFrame) -> DataFrame:
 def customers_table(spark: SparkSession, root: str, base: DataFrame) -> DataFrame:
     """The current silver customers (without the load timestamp)."""
     ledger = FileLedger(spark, root)
-    last = ledger.last_seq()
-    state = ledger.committed("state")
-    raw = state.where(F.col("seq") == last).drop("seq") if state is not None else base
+    raw = _committed_state(ledger, ledger.last_seq(), base)
     stamped = silver.silver_customers(raw, dt.datetime(1970, 1, 1))
     return stamped.drop("dwh_create_date")
 
@@ -192,7 +198,6 @@ def products_table(spark: SparkSession, root: str, base: DataFrame) -> DataFrame
     """The current silver product history (without the load timestamp)."""
     ledger = FileLedger(spark, root)
     last = ledger.last_seq()
-    state = ledger.committed("state")
-    if state is None:
+    if last == 0:
         return _product_history(base, None)
-    return state.where(F.col("seq") == last).drop("seq")
+    return ledger.committed("state").where(F.col("seq") == last).drop("seq")

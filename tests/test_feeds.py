@@ -4,6 +4,7 @@ plain-Python reading of the same lines."""
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 import re
 
 import pandas as pd
@@ -144,3 +145,37 @@ def test_product_merge_matches_reference(spark, folder, parsed):
     _union_view(con, "crm_prd_info", _delivered_table(parsed, "source_crm/prd_info"))
     sql = silver.SILVER_PRODUCTS_SQL.replace("FROM crm_prd_info", "FROM crm_prd_info_all")
     assert_same_rows(jobs.product_history_merge(spark, folder), con, sql)
+
+
+def test_merges_survive_a_stop_between_data_and_ledger(spark):
+    """A batch whose data was written but whose ledger entry was not is redone
+    on restart, giving the same tables as an uninterrupted run."""
+    from strata.plans import incremental
+    from strata.sources.storage import read_source, scratch_path
+
+    folder = data_dir("sf0.001")
+    lines = read_source(spark, folder, "feed_lines")
+    base_sales = read_source(spark, folder, "crm_sales_details")
+    base_customers = read_source(spark, folder, "crm_cust_info")
+
+    clean_root = scratch_path(spark, "clean")
+    expected_sales = Counter(incremental.append_sales(spark, clean_root, base_sales, lines).collect())
+    clean_root = scratch_path(spark, "clean")
+    expected_customers = Counter(
+        incremental.upsert_customers(spark, clean_root, base_customers, lines).collect()
+    )
+
+    root = scratch_path(spark, "stopped")
+    ledger = incremental.FileLedger(spark, root)
+    # Simulate a stop: batch 1's rows are written, its ledger entry is not.
+    half = lines.where("line_no % 2 = 0")
+    ledger.write("rows", 1, half.select("line").withColumn("sls_ord_num", half.line))
+    got = Counter(incremental.append_sales(spark, root, base_sales, lines).collect())
+    assert got == expected_sales
+    assert Counter(incremental.append_sales(spark, root, base_sales, lines).collect()) == got
+
+    root = scratch_path(spark, "stopped")
+    ledger = incremental.FileLedger(spark, root)
+    ledger.write("state", 1, base_customers.limit(3))
+    got = Counter(incremental.upsert_customers(spark, root, base_customers, lines).collect())
+    assert got == expected_customers

@@ -1,6 +1,6 @@
 """Layer loads: bronze from CSV feeds, silver from bronze, checks and gold.
 
-Each load writes its tables into a new run folder, appends per-table rows,
+Each load writes its tables (concurrently) into a new run folder, appends per-table rows,
 seconds, status and errors to the audit table, and publishes the run only if
 every table was written (see :mod:`strata.sources.publish`).  A failed load
 therefore changes no published table.  ``warehouse_refresh`` runs all layers
@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,12 +48,14 @@ def _load_layer(
     run_id: str,
     tables: dict[str, DataFrame],
 ) -> tuple[list[pub.TableResult], bool]:
-    results = []
-    for name, df in tables.items():
-        result = pub.write_table(df, pub.table_path(root, layer, run_id, name), name)
-        results.append(result)
-        if result.status != "ok":
-            break
+    # The tables are independent, so their writes run as concurrent Spark
+    # jobs; the run is published only if every one of them succeeded.
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        futures = [
+            pool.submit(pub.write_table, df, pub.table_path(root, layer, run_id, name), name)
+            for name, df in tables.items()
+        ]
+        results = [f.result() for f in futures]
     pub.append_audit(spark, root, run_id, layer, results)
     ok = len(results) == len(tables) and all(r.status == "ok" for r in results)
     if ok:

@@ -168,14 +168,14 @@ def repeat_purchase_model(
             ),
         )
     )
-    pipeline = Pipeline(
+    stages = Pipeline(
         stages=[
             VectorAssembler(inputCols=REPEAT_FEATURES, outputCol="raw_features"),
             StandardScaler(inputCol="raw_features", outputCol="features", withMean=True),
             LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
         ]
     )
-    model = pipeline.fit(data.where(F.col("split") == "train"))
+    model = stages.fit(data.where(F.col("split") == "train"))
     scored = model.transform(data)
     return scored.select(
         "sls_cust_id",
@@ -204,7 +204,7 @@ def customer_segments_clustering(
     data = activity.join(
         _demographics(customers, demographics, cutoff), "sls_cust_id", "left"
     ).fillna({"age": -1.0, "is_female": 0.0})
-    pipeline = Pipeline(
+    stages = Pipeline(
         stages=[
             VectorAssembler(inputCols=SEGMENT_FEATURES, outputCol="raw_features"),
             StandardScaler(
@@ -213,7 +213,7 @@ def customer_segments_clustering(
             KMeans(featuresCol="features", predictionCol="segment", k=k, seed=seed),
         ]
     )
-    model = pipeline.fit(data)
+    model = stages.fit(data)
     return model.transform(data).select(
         "sls_cust_id",
         F.col("segment").cast("int"),

@@ -91,7 +91,7 @@ def parsed(folder):
     return out
 
 
-def test_statuses_match_reference(spark, folder, parsed):
+def test_statuses_match_python(spark, folder, parsed):
     got = {
         (r.file_name, r.line_no): (r.feed, r.status)
         for r in jobs.feed_ingest_quarantine(spark, folder).collect()
@@ -125,14 +125,14 @@ def _union_view(con, name: str, extra: pd.DataFrame):
     )
 
 
-def test_sales_append_matches_reference(spark, folder, parsed):
+def test_sales_append_matches_python(spark, folder, parsed):
     con = duck(folder)
     _union_view(con, "crm_sales_details", _delivered_table(parsed, "source_crm/sales_details"))
     sql = silver.SILVER_SALES_SQL.replace("FROM crm_sales_details", "FROM crm_sales_details_all")
     assert_same_rows(jobs.sales_incremental_append(spark, folder), con, sql)
 
 
-def test_customer_upsert_matches_reference(spark, folder, parsed):
+def test_customer_upsert_matches_python(spark, folder, parsed):
     con = duck(folder)
     # Every ok line counts (repeats are interchangeable under the top-1 rule).
     _union_view(con, "crm_cust_info", _delivered_table(parsed, "source_crm/cust_info"))
@@ -140,7 +140,7 @@ def test_customer_upsert_matches_reference(spark, folder, parsed):
     assert_same_rows(jobs.customer_feed_upsert(spark, folder), con, sql)
 
 
-def test_product_merge_matches_reference(spark, folder, parsed):
+def test_product_merge_matches_python(spark, folder, parsed):
     con = duck(folder)
     _union_view(con, "crm_prd_info", _delivered_table(parsed, "source_crm/prd_info"))
     sql = silver.SILVER_PRODUCTS_SQL.replace("FROM crm_prd_info", "FROM crm_prd_info_all")

@@ -1,4 +1,4 @@
-"""Streaming jobs against batch references, in one batch and in many batches,
+"""Streaming jobs against plain-Python results, in one batch and in many batches,
 and across a restart from the checkpoint."""
 
 from __future__ import annotations

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.operators.dimensional import bounded_broadcast
+from strata.sources.storage import materialize
 
 FORECAST_MONTHS = 3
 REPEAT_WINDOW_DAYS = 90
@@ -168,6 +169,8 @@ def repeat_purchase_model(
             ),
         )
     )
+    # Features are read by training and by scoring: write them once.
+    data = materialize(data, "repeat-purchase-features")
     stages = Pipeline(
         stages=[
             VectorAssembler(inputCols=REPEAT_FEATURES, outputCol="raw_features"),
@@ -204,6 +207,7 @@ def customer_segments_clustering(
     data = activity.join(
         _demographics(customers, demographics, cutoff), "sls_cust_id", "left"
     ).fillna({"age": -1.0, "is_female": 0.0})
+    data = materialize(data, "segment-features")
     stages = Pipeline(
         stages=[
             VectorAssembler(inputCols=SEGMENT_FEATURES, outputCol="raw_features"),

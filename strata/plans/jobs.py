@@ -11,6 +11,7 @@ the session's checkpoint folder.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,9 +39,34 @@ def bronze_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {name: read_source(spark, data_dir, name) for name in BRONZE_TABLES}
 
 
-def silver_tables(spark: SparkSession, data_dir: str, strict: bool = False) -> dict[str, DataFrame]:
-    """The six silver tables of one run (lenient by default), sharing one timestamp."""
-    return silver.build_silver(bronze_tables(spark, data_dir), _now(), strict=strict)
+class SilverRun(Mapping):
+    """The six silver tables of one run, sharing one load timestamp.
+
+    Each table is built when first used, so a job that needs one table does
+    not pay for the others (some builders run Spark jobs while planning).
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, strict: bool = False):
+        self._spark, self._dir, self._strict = spark, data_dir, strict
+        self._loaded_at = _now()
+        self._built: dict[str, DataFrame] = {}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._built:
+            raw = read_source(self._spark, self._dir, name)
+            self._built[name] = silver.build_table(name, raw, self._loaded_at, strict=self._strict)
+        return self._built[name]
+
+    def __iter__(self):
+        return iter(BRONZE_TABLES)
+
+    def __len__(self) -> int:
+        return len(BRONZE_TABLES)
+
+
+def silver_tables(spark: SparkSession, data_dir: str, strict: bool = False) -> SilverRun:
+    """The six silver tables of one run (lenient by default), built on first use."""
+    return SilverRun(spark, data_dir, strict)
 
 
 def _silver(spark: SparkSession, data_dir: str, name: str, builder) -> DataFrame:

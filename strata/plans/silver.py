@@ -144,6 +144,29 @@ def silver_categories(raw: DataFrame, loaded_at: dt.datetime) -> DataFrame:
     return raw.select("id", "cat", "subcat", "maintenance", stamp(loaded_at))
 
 
+def build_table(
+    name: str,
+    raw: DataFrame,
+    loaded_at: dt.datetime,
+    as_of: dt.date = DEFAULT_AS_OF,
+    strict: bool = True,
+) -> DataFrame:
+    """The silver table of bronze table ``name``."""
+    if name == "crm_cust_info":
+        return silver_customers(raw, loaded_at)
+    if name == "crm_prd_info":
+        return silver_products(raw, loaded_at)
+    if name == "crm_sales_details":
+        return silver_sales(raw, loaded_at, strict)
+    if name == "erp_cust_az12":
+        return silver_demographics(raw, loaded_at, as_of)
+    if name == "erp_loc_a101":
+        return silver_locations(raw, loaded_at)
+    if name == "erp_px_cat_g1v2":
+        return silver_categories(raw, loaded_at)
+    raise KeyError(name)
+
+
 def build_silver(
     bronze: dict[str, DataFrame],
     loaded_at: dt.datetime,
@@ -152,12 +175,8 @@ def build_silver(
 ) -> dict[str, DataFrame]:
     """All six silver tables, keyed by their bronze names."""
     return {
-        "crm_cust_info": silver_customers(bronze["crm_cust_info"], loaded_at),
-        "crm_prd_info": silver_products(bronze["crm_prd_info"], loaded_at),
-        "crm_sales_details": silver_sales(bronze["crm_sales_details"], loaded_at, strict),
-        "erp_cust_az12": silver_demographics(bronze["erp_cust_az12"], loaded_at, as_of),
-        "erp_loc_a101": silver_locations(bronze["erp_loc_a101"], loaded_at),
-        "erp_px_cat_g1v2": silver_categories(bronze["erp_px_cat_g1v2"], loaded_at),
+        name: build_table(name, raw, loaded_at, as_of=as_of, strict=strict)
+        for name, raw in bronze.items()
     }
 
 

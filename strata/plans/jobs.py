@@ -209,6 +209,13 @@ def sales_by_category_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.sales_by_category_month(s["crm_sales_details"], products)
 
 
+def sales_by_category_month_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = silver_tables(spark, data_dir)
+    return reports.sales_by_category_month_point_in_time(
+        s["crm_sales_details"], s["crm_prd_info"], s["erp_px_cat_g1v2"]
+    )
+
+
 def top_products_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     s = silver_tables(spark, data_dir)
     products = gold.dim_products(s["crm_prd_info"], s["erp_px_cat_g1v2"])

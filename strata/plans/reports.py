@@ -601,3 +601,77 @@ def customer_identity_groups(raw_customers: DataFrame) -> DataFrame:
             F.coalesce(F.col("key_count"), F.lit(0)).cast("long").alias("key_count"),
         )
     )
+
+
+def sales_by_category_month_point_in_time(
+    sales: DataFrame, products: DataFrame, categories: DataFrame
+) -> DataFrame:
+    """Monthly lines, quantity and revenue per category of the product version
+    valid on each line's order date (rather than today's version).
+
+    Lines are first aggregated per product code and order date, so the range
+    join with the version history runs on one row per product and day.  A
+    line counts once under each distinct (category, subcategory) of its valid
+    versions; a line without a valid version, or whose version's category is
+    unknown, falls under (NULL, NULL).
+    """
+    per_day = (
+        sales.where(F.col("sls_order_dt").isNotNull())
+        .groupBy("sls_prd_key", "sls_order_dt")
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.sum("sls_quantity").alias("quantity"),
+            F.sum("sls_sales").alias("revenue"),
+        )
+    )
+    cats = categories.select(F.col("id").alias("__cat"), "cat", "subcat").distinct()
+    versions = (
+        products.where(F.col("prd_key").isNotNull() & F.col("prd_start_dt").isNotNull())
+        .join(bounded_broadcast(cats), F.col("cat_id") == F.col("__cat"), "left")
+        .select(
+            F.col("prd_key").alias("__key"),
+            F.col("prd_start_dt").alias("__start"),
+            F.col("prd_end_dt").alias("__end"),
+            F.col("cat").alias("category"),
+            F.col("subcat").alias("subcategory"),
+        )
+    )
+    cond = (
+        (F.col("sls_prd_key") == F.col("__key"))
+        & (F.col("__start") <= F.col("sls_order_dt"))
+        & (F.col("__end").isNull() | (F.col("__end") >= F.col("sls_order_dt")))
+    )
+    enable_skew_handling(sales)
+    matched = (
+        per_day.join(bounded_broadcast(versions), cond, "left")
+        .select("sls_prd_key", "sls_order_dt", "lines", "quantity", "revenue", "category",
+                "subcategory")
+        .distinct()
+    )
+    return (
+        matched.groupBy(
+            _month("sls_order_dt").alias("order_month"), "category", "subcategory"
+        )
+        .agg(
+            F.sum("lines").cast("long").alias("lines"),
+            F.sum("quantity").cast("long").alias("quantity"),
+            F.sum("revenue").cast("long").alias("revenue"),
+        )
+    )
+
+
+REPORTS_SQL["sales_by_category_month_point_in_time"] = """
+    SELECT CAST(date_trunc('month', sls_order_dt) AS DATE) AS order_month, category, subcategory,
+           CAST(sum(lines) AS BIGINT) AS lines, CAST(sum(quantity) AS BIGINT) AS quantity,
+           CAST(sum(revenue) AS BIGINT) AS revenue
+    FROM (
+      SELECT DISTINCT d.sls_prd_key, d.sls_order_dt, d.lines, d.quantity, d.revenue,
+             c.cat AS category, c.subcat AS subcategory
+      FROM (SELECT sls_prd_key, sls_order_dt, count(*) AS lines, sum(sls_quantity) AS quantity,
+                   sum(sls_sales) AS revenue
+            FROM silver_sales WHERE sls_order_dt IS NOT NULL GROUP BY 1, 2) d
+      LEFT JOIN silver_products p
+        ON p.prd_key = d.sls_prd_key AND p.prd_start_dt <= d.sls_order_dt
+       AND (p.prd_end_dt IS NULL OR p.prd_end_dt >= d.sls_order_dt)
+      LEFT JOIN silver_categories c ON c.id = p.cat_id) t
+    GROUP BY 1, 2, 3"""

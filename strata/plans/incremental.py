@@ -27,6 +27,7 @@ from pyspark.sql.utils import AnalysisException
 from strata.operators.history import latest, require_keys
 from strata.plans import silver
 from strata.sources import feeds
+from strata.sources.schemas import DELIVERED_FEEDS
 
 SALES_FEED = "source_crm/sales_details"
 CUSTOMER_FEED = "source_crm/cust_info"
@@ -79,6 +80,28 @@ class FileLedger:
         self.write("ledger", seq, files)
 
 
+def _quarantine(ledger: FileLedger, seq: int, new: DataFrame, feed: str) -> None:
+    """Write the batch's bad lines of ``feed`` with their status."""
+    bad = feeds.quarantine(feeds.parse_lines(new)).where(F.col("feed") == feed)
+    ledger.write("quarantine", seq, bad)
+
+
+def ingest_lines(spark: SparkSession, root: str, lines: DataFrame) -> DataFrame:
+    """Land delivered lines not yet applied: good lines, typed, appended to
+    ``delivered/<bronze table>``, bad lines to ``quarantine``, and every data
+    line's status to ``status``.  Returns the status of all applied lines."""
+    ledger = FileLedger(spark, root)
+    seq = ledger.last_seq() + 1
+    new = ledger.new_lines(lines)
+    parsed = feeds.parse_lines(new)
+    for feed, table in DELIVERED_FEEDS.items():
+        ledger.write(f"delivered/{table}", seq, feeds.feed_rows(parsed, feed, keep=("file_name", "line_no")))
+    ledger.write("quarantine", seq, feeds.quarantine(parsed))
+    ledger.write("status", seq, parsed.select("file_name", "line_no", "feed", "status"))
+    ledger.commit(seq, new)
+    return ledger.committed("status").drop("seq")
+
+
 def _delivered_rows(new: DataFrame, feed: str, seen: DataFrame | None) -> DataFrame:
     """Good lines of ``feed`` as typed rows, one per line text not seen before."""
     rows = feeds.feed_rows(feeds.parse_lines(new), feed, keep=("line",))
@@ -104,6 +127,7 @@ def append_sales(
     rows = _delivered_rows(new, SALES_FEED, seen)
     cleaned = rows.select(F.col("line"), *silver.sales_columns(strict=False))
     ledger.write("rows", seq, cleaned)
+    _quarantine(ledger, seq, new, SALES_FEED)
     ledger.commit(seq, new)
     return sales_table(spark, root, base)
 
@@ -135,6 +159,7 @@ def upsert_customers(
     rows = feeds.feed_rows(feeds.parse_lines(new), CUSTOMER_FEED)
     merged = _newest_customers(current.unionByName(rows))
     ledger.write("state", seq, merged)
+    _quarantine(ledger, seq, new, CUSTOMER_FEED)
     ledger.commit(seq, new)
     return customers_table(spark, root, base)
 
@@ -183,6 +208,7 @@ def merge_products(
     ledger.write("rows", seq, rows)
     history = _product_history(base, ledger.committed("rows", upto=seq))
     ledger.write("state", seq, history)
+    _quarantine(ledger, seq, new, PRODUCT_FEED)
     ledger.commit(seq, new)
     return products_table(spark, root, base)
 

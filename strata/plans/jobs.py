@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.plans import checks, gold, incremental, loads, models, reports, silver
-from strata.sources import feeds
 from strata.sources.storage import read_source, scratch_path
 from strata.streaming import feeds as streams
 
@@ -255,9 +254,11 @@ def repeated_sales_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_ingest_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Status of every delivered data line: ok, field_count, bad_value or too_long."""
-    parsed = feeds.parse_lines(read_source(spark, data_dir, "feed_lines"))
-    return parsed.select("file_name", "line_no", "feed", "status")
+    """Land the delivered lines (good ones typed per feed, bad ones in
+    quarantine) and return every data line's status: ok, field_count,
+    bad_value or too_long."""
+    lines = read_source(spark, data_dir, "feed_lines")
+    return incremental.ingest_lines(spark, scratch_path(spark, "ingest"), lines)
 
 
 def _in_two_deliveries(spark: SparkSession, data_dir: str, label: str, merge):

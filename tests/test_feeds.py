@@ -179,3 +179,21 @@ def test_merges_survive_a_stop_between_data_and_ledger(spark):
     ledger.write("state", 1, base_customers.limit(3))
     got = Counter(incremental.upsert_customers(spark, root, base_customers, lines).collect())
     assert got == expected_customers
+
+
+def test_ingest_lands_good_and_bad_lines(spark):
+    from strata.plans import incremental
+    from strata.sources.storage import read_source, scratch_path
+
+    folder = data_dir("sf0.001")
+    lines = read_source(spark, folder, "feed_lines")
+    root = scratch_path(spark, "ingest")
+    status = incremental.ingest_lines(spark, root, lines)
+    again = incremental.ingest_lines(spark, root, lines)
+    assert status.count() == again.count() == lines.where("line_no > 1").count()
+    ok = status.where("status = 'ok'").count()
+    landed = sum(
+        spark.read.parquet(f"{root}/delivered/{t}").count() for t in DELIVERED_FEEDS.values()
+    )
+    assert landed == ok
+    assert spark.read.parquet(f"{root}/quarantine").count() == status.count() - ok

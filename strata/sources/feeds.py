@@ -97,6 +97,11 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
     Lines of unknown feeds get status ``unknown_feed``.
     """
+    return with_status(lines.where(F.col("line_no") > 1))
+
+
+def with_status(lines: DataFrame) -> DataFrame:
+    """Add feed, fields and status to every line (headers included)."""
     feed = feed_of(F.col("file_name"))
     fields = split_fields(F.col("line"))
     status = None
@@ -106,12 +111,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
             F.col("feed") == name, s
         )
     status = status.otherwise("unknown_feed")
-    return (
-        lines.where(F.col("line_no") > 1)
-        .withColumn("feed", feed)
-        .withColumn("fields", fields)
-        .withColumn("status", status)
-    )
+    return lines.withColumn("feed", feed).withColumn("fields", fields).withColumn("status", status)
 
 
 def feed_rows(parsed: DataFrame, feed: str, keep: tuple[str, ...] = ()) -> DataFrame:

@@ -191,10 +191,8 @@ def hour_of(ts: Column) -> Column:
 def arrival_batch(batch: DataFrame) -> DataFrame:
     """Per feed, arrival hour and file: data lines and bad lines of one batch."""
     data = F.col("line_no") > 1
-    statuses = feeds.parse_lines(batch).select("file_name", "line_no", "status")
-    lines = batch.join(statuses, ["file_name", "line_no"], "left")
-    return lines.groupBy(
-        feeds.feed_of(F.col("file_name")).alias("feed"),
+    return feeds.with_status(batch).groupBy(
+        F.col("feed"),
         hour_of(F.col("received_at")).alias("window_start"),
         F.col("file_name"),
     ).agg(

@@ -35,6 +35,7 @@ def _now() -> dt.datetime:
 
 
 def bronze_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The six raw tables of the folder, read as bronze."""
     return {name: read_source(spark, data_dir, name) for name in BRONZE_TABLES}
 
 
@@ -76,10 +77,12 @@ def _silver(spark: SparkSession, data_dir: str, name: str, builder) -> DataFrame
 
 
 def silver_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One current row per customer id, trimmed and decoded."""
     return _silver(spark, data_dir, "crm_cust_info", silver.silver_customers)
 
 
 def silver_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every product version with category id, product code and rebuilt validity."""
     return _silver(spark, data_dir, "crm_prd_info", silver.silver_products)
 
 
@@ -89,14 +92,17 @@ def silver_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ERP demographics with conformed customer numbers, birth dates and genders."""
     return _silver(spark, data_dir, "erp_cust_az12", silver.silver_demographics)
 
 
 def silver_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ERP locations with conformed customer numbers and countries."""
     return _silver(spark, data_dir, "erp_loc_a101", silver.silver_locations)
 
 
 def silver_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ERP product categories, unchanged, with the load timestamp."""
     return _silver(spark, data_dir, "erp_px_cat_g1v2", silver.silver_categories)
 
 
@@ -116,16 +122,19 @@ def gold_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 
 def dim_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customer dimension with its gapless surrogate key."""
     s = silver_tables(spark, data_dir)
     return gold.dim_customers(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"])
 
 
 def dim_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product dimension: current versions with their category."""
     s = silver_tables(spark, data_dir)
     return gold.dim_products(s["crm_prd_info"], s["erp_px_cat_g1v2"])
 
 
 def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales fact with product and customer keys."""
     return gold_tables(spark, data_dir)["fact_sales"]
 
 
@@ -158,20 +167,24 @@ dq_maintenance_domain = _check("erp_px_cat_g1v2", checks.dq_maintenance_domain)
 
 
 def dq_raw_due_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw due dates that are not plausible yyyyMMdd integers."""
     return checks.dq_raw_due_date(read_source(spark, data_dir, "crm_sales_details"))
 
 
 def dq_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orphans, NULL references and repeated parent keys of the five relationships."""
     return checks.dq_relationships(silver_tables(spark, data_dir))
 
 
 def dq_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per quality check with its reported rows and pass flag."""
     return checks.dq_scorecard(
         silver_tables(spark, data_dir), read_source(spark, data_dir, "crm_sales_details")
     )
 
 
 def customer_crm_erp_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How CRM customers match the two ERP customer tables."""
     s = silver_tables(spark, data_dir)
     return checks.customer_crm_erp_match(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"])
 
@@ -203,12 +216,14 @@ approx_top_products = _sales_report(reports.approx_top_products)
 
 
 def sales_by_category_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly lines, quantity and revenue per category of today's product versions."""
     s = silver_tables(spark, data_dir)
     products = gold.dim_products(s["crm_prd_info"], s["erp_px_cat_g1v2"])
     return reports.sales_by_category_month(s["crm_sales_details"], products)
 
 
 def sales_by_category_month_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly totals per category of the version valid on each order date."""
     s = silver_tables(spark, data_dir)
     return reports.sales_by_category_month_point_in_time(
         s["crm_sales_details"], s["crm_prd_info"], s["erp_px_cat_g1v2"]
@@ -216,12 +231,14 @@ def sales_by_category_month_point_in_time(spark: SparkSession, data_dir: str) ->
 
 
 def top_products_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten highest-revenue product codes in each category."""
     s = silver_tables(spark, data_dir)
     products = gold.dim_products(s["crm_prd_info"], s["erp_px_cat_g1v2"])
     return reports.top_products_by_category(s["crm_sales_details"], products)
 
 
 def sales_by_country_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly revenue, lines and distinct customers per customer country."""
     s = silver_tables(spark, data_dir)
     return reports.sales_by_country_year(
         s["crm_sales_details"], s["crm_cust_info"], s["erp_loc_a101"]
@@ -229,24 +246,29 @@ def sales_by_country_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_by_customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact lines, customers and revenue by country, gender and marital status."""
     g = gold_tables(spark, data_dir)
     return reports.sales_by_customer_profile(g["fact_sales"], g["dim_customers"])
 
 
 def point_in_time_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sales line with the product version valid on its order date."""
     s = silver_tables(spark, data_dir)
     return reports.point_in_time_fact_sales(s["crm_sales_details"], s["crm_prd_info"])
 
 
 def product_cost_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cost changes between consecutive versions of each product."""
     return reports.product_cost_changes(silver_products(spark, data_dir))
 
 
 def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer ids grouped through shared customer numbers."""
     return reports.customer_identity_groups(read_source(spark, data_dir, "crm_cust_info"))
 
 
 def repeated_sales_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw sales lines delivered more than once, with copy counts."""
     return reports.repeated_sales_lines(read_source(spark, data_dir, "crm_sales_details"))
 
 
@@ -274,6 +296,7 @@ def _in_two_deliveries(spark: SparkSession, data_dir: str, label: str, merge):
 
 
 def sales_incremental_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver sales after appending delivered lines exactly once."""
     base = read_source(spark, data_dir, "crm_sales_details")
     return _in_two_deliveries(
         spark, data_dir, "sales-append",
@@ -282,6 +305,7 @@ def sales_incremental_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_feed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver customers after merging delivered customer lines."""
     base = read_source(spark, data_dir, "crm_cust_info")
     return _in_two_deliveries(
         spark, data_dir, "customer-upsert",
@@ -290,6 +314,7 @@ def customer_feed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product history after applying delivered versions."""
     base = read_source(spark, data_dir, "crm_prd_info")
     return _in_two_deliveries(
         spark, data_dir, "product-merge",
@@ -331,18 +356,21 @@ def sales_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """On-time daily revenue per order date, late lines counted apart."""
     out, checkpoint = _stream_folders(spark, "daily-revenue")
     streams.run_daily_revenue(_feed_stream(spark, data_dir), out, checkpoint)
     return streams.daily_revenue(spark, out)
 
 
 def feed_arrival_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files, data lines and bad lines per feed and arrival hour."""
     out, checkpoint = _stream_folders(spark, "arrival-monitor")
     streams.run_arrival_monitor(_feed_stream(spark, data_dir), out, checkpoint)
     return streams.arrival_monitor(spark, out)
 
 
 def feed_resend_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered lines repeating an earlier line of their feed."""
     out, checkpoint = _stream_folders(spark, "resend-detection")
     streams.run_resend_detection(_feed_stream(spark, data_dir), out, checkpoint)
     return streams.resent_lines(spark, out)
@@ -352,11 +380,13 @@ def feed_resend_detection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def demand_forecast_by_product_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next quarter's monthly quantity forecast per product code."""
     s = silver_tables(spark, data_dir)
     return models.demand_forecast_by_product_month(s["crm_sales_details"], s["crm_prd_info"])
 
 
 def repeat_purchase_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scored customers of the 90-day repeat-purchase model."""
     s = silver_tables(spark, data_dir)
     return models.repeat_purchase_model(
         s["crm_sales_details"], s["crm_cust_info"], s["erp_cust_az12"]
@@ -364,6 +394,7 @@ def repeat_purchase_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_segments_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer segments from k-means on RFM and demographics."""
     s = silver_tables(spark, data_dir)
     return models.customer_segments_clustering(
         s["crm_sales_details"], s["crm_cust_info"], s["erp_cust_az12"], silver.DEFAULT_AS_OF
@@ -374,10 +405,12 @@ def customer_segments_clustering(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def dq_raw_customer_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULL or repeated customer ids in the raw feed, with row counts."""
     return checks.dq_raw_customer_key(read_source(spark, data_dir, "crm_cust_info"))
 
 
 def fact_sales_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the star covers the silver sales lines (orphans and fan-out)."""
     s = silver_tables(spark, data_dir)
     customers = gold.dim_customers(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"])
     products = gold.dim_products(s["crm_prd_info"], s["erp_px_cat_g1v2"])

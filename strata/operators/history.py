@@ -85,3 +85,44 @@ def close_versions(
 def current(df: DataFrame, end: str) -> DataFrame:
     """Keep open-ended versions (``end`` is NULL); today's date is not consulted."""
     return df.where(F.col(end).isNull())
+
+
+def valid_on(
+    rows: DataFrame,
+    row_key: str,
+    row_date: str,
+    versions: DataFrame,
+    version_key: str,
+    start: str,
+    end: str,
+) -> DataFrame:
+    """Left join each row to the versions of its key valid on its date.
+
+    A version is valid on a day when ``start <= day`` and ``end`` is NULL or
+    ``>= day``; NULL days and NULL starts never match, and a row without a
+    valid version keeps one row with NULL version columns.
+
+    Instead of comparing each row with every version of its key, versions are
+    listed once per calendar month their range touches (ranges that end
+    before they start are empty and dropped; open ranges run to the last
+    month present in ``rows``) and joined on (key, month) before the exact
+    date test.  The candidates per row are then bounded by the versions
+    valid within one month, and a key with many versions spreads over its
+    months.  ``versions`` must not share column names with ``rows``.
+    """
+    last_month = rows.agg(F.max(F.trunc(F.col(row_date), "month"))).scalar()
+    first = F.trunc(F.col(start), "month")
+    through = F.coalesce(F.trunc(F.col(end), "month"), last_month)
+    spans = versions.where(
+        F.col(version_key).isNotNull()
+        & F.col(start).isNotNull()
+        & (F.col(end).isNull() | (F.col(end) >= F.col(start)))
+        & (first <= through)
+    ).withColumn("__month", F.explode(F.sequence(first, through, F.expr("INTERVAL 1 MONTH"))))
+    cond = (
+        (F.col(row_key) == F.col(version_key))
+        & (F.trunc(F.col(row_date), "month") == F.col("__month"))
+        & (F.col(start) <= F.col(row_date))
+        & (F.col(end).isNull() | (F.col(end) >= F.col(row_date)))
+    )
+    return lookup(rows, spans, cond).drop("__month")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from strata.operators.dimensional import bounded_broadcast, enable_skew_handling
 from strata.operators.graph import bipartite_components
+from strata.operators.history import valid_on
 from strata.operators.ordering import count_before
 from strata.plans.silver import DEFAULT_AS_OF
 from strata.sources.storage import materialize
@@ -217,8 +218,9 @@ def top_products_by_category(sales: DataFrame, products: DataFrame, top: int = 1
 def point_in_time_fact_sales(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Each line with the product version valid on its order date.
 
-    An equi-join on the product code with the validity range as a join
-    condition; unmatched lines keep one row with NULL version columns.
+    Versions are joined by product code and month, then tested on the exact
+    date (see :func:`strata.operators.history.valid_on`); unmatched lines keep
+    one row with NULL version columns.
     """
     versions = products.select(
         F.col("prd_key").alias("__key"),
@@ -227,14 +229,8 @@ def point_in_time_fact_sales(sales: DataFrame, products: DataFrame) -> DataFrame
         "prd_cost",
         "prd_start_dt",
         F.col("prd_end_dt").alias("__end"),
-    ).where(F.col("__key").isNotNull() & F.col("prd_start_dt").isNotNull())
-    cond = (
-        (F.col("sls_prd_key") == F.col("__key"))
-        & (F.col("prd_start_dt") <= F.col("sls_order_dt"))
-        & (F.col("__end").isNull() | (F.col("__end") >= F.col("sls_order_dt")))
     )
-    enable_skew_handling(sales)
-    joined = sales.join(bounded_broadcast(versions), cond, "left")
+    joined = valid_on(sales, "sls_prd_key", "sls_order_dt", versions, "__key", "prd_start_dt", "__end")
     return joined.select(
         "sls_ord_num",
         "sls_prd_key",
@@ -609,8 +605,9 @@ def sales_by_category_month_point_in_time(
     """Monthly lines, quantity and revenue per category of the product version
     valid on each line's order date (rather than today's version).
 
-    Lines are first aggregated per product code and order date, so the range
-    join with the version history runs on one row per product and day.  A
+    Lines are first aggregated per product code and order date, so the
+    validity join with the version history runs on one row per product and
+    day.  A
     line counts once under each distinct (category, subcategory) of its valid
     versions; a line without a valid version, or whose version's category is
     unknown, falls under (NULL, NULL).
@@ -626,8 +623,7 @@ def sales_by_category_month_point_in_time(
     )
     cats = categories.select(F.col("id").alias("__cat"), "cat", "subcat").distinct()
     versions = (
-        products.where(F.col("prd_key").isNotNull() & F.col("prd_start_dt").isNotNull())
-        .join(bounded_broadcast(cats), F.col("cat_id") == F.col("__cat"), "left")
+        products.join(bounded_broadcast(cats), F.col("cat_id") == F.col("__cat"), "left")
         .select(
             F.col("prd_key").alias("__key"),
             F.col("prd_start_dt").alias("__start"),
@@ -636,14 +632,8 @@ def sales_by_category_month_point_in_time(
             F.col("subcat").alias("subcategory"),
         )
     )
-    cond = (
-        (F.col("sls_prd_key") == F.col("__key"))
-        & (F.col("__start") <= F.col("sls_order_dt"))
-        & (F.col("__end").isNull() | (F.col("__end") >= F.col("sls_order_dt")))
-    )
-    enable_skew_handling(sales)
     matched = (
-        per_day.join(bounded_broadcast(versions), cond, "left")
+        valid_on(per_day, "sls_prd_key", "sls_order_dt", versions, "__key", "__start", "__end")
         .select("sls_prd_key", "sls_order_dt", "lines", "quantity", "revenue", "category",
                 "subcategory")
         .distinct()

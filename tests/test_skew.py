@@ -166,3 +166,35 @@ def test_sequence_rows_with_many_copies(spark):
     got = sequence_rows(df, [F.col("a").asc(), F.col("b").asc()], "key", 6).collect()
     assert sorted(r.key for r in got) == list(range(1, len(rows) + 1))
     assert sorted(r.key for r in got if r.a == 1) == list(range(1, 2001))
+
+
+def test_valid_on_with_many_versions_of_one_key(spark):
+    import datetime as dt
+
+    from strata.operators.history import valid_on
+
+    day0 = dt.date(2020, 1, 1)
+    rng = random.Random(17)
+    # Made-up history: key "H" has 400 consecutive versions, others a few,
+    # plus an empty range and an open one.
+    versions = []
+    for i in range(400):
+        s = day0 + dt.timedelta(days=3 * i)
+        versions.append(("H", s, s + dt.timedelta(days=2), i))
+    versions += [("A", day0, None, 1000), ("A", day0 + dt.timedelta(days=9), day0, 1001),
+                 ("B", day0 + dt.timedelta(days=100), day0 + dt.timedelta(days=400), 1002)]
+    rows = [
+        (j, rng.choice(["H", "H", "A", "B", "C", None]),
+         None if j % 50 == 0 else day0 + dt.timedelta(days=rng.randrange(0, 1300)))
+        for j in range(3000)
+    ]
+    left = spark.createDataFrame(rows, "j bigint, k string, d date")
+    right = spark.createDataFrame(versions, "vk string, vs date, ve date, vid bigint")
+    got = Counter((r.j, r.vid) for r in valid_on(left, "k", "d", right, "vk", "vs", "ve").collect())
+    expected = Counter()
+    for j, k, d in rows:
+        hits = [v for (vk, vs, ve, v) in versions
+                if k is not None and d is not None and vk == k and vs <= d and (ve is None or ve >= d)]
+        for v in hits or [None]:
+            expected[(j, v)] += 1
+    assert got == expected

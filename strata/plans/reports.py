@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from strata.operators.dimensional import bounded_broadcast, enable_skew_handling
 from strata.operators.graph import bipartite_components
 from strata.operators.history import valid_on
-from strata.operators.ordering import count_before
+from strata.operators.ordering import count_before, sequence_rows
 from strata.plans.silver import DEFAULT_AS_OF
 from strata.sources.storage import materialize
 
@@ -283,18 +283,30 @@ def product_cost_changes(products: DataFrame) -> DataFrame:
     """Cost changes between consecutive versions of each (category id, product code).
 
     Copies of a version are adjacent and never differ, so versions collapse
-    to distinct tuples first: the window then holds one row per distinct
-    version, however many copies a version has.
+    to distinct tuples first.  The tuples are numbered 1..n in (category id,
+    code, version order) with :func:`sequence_rows`, and each is joined to
+    number n - 1: the previous version when it belongs to the same product.
+    The join is on a unique number, so no task holds all versions of one
+    product.
     """
+    group = ["cat_id", "prd_key"]
     order_cols = ["prd_start_dt", "prd_id", "prd_nm", "prd_cost", "prd_line"]
-    versions = products.select("cat_id", "prd_key", *order_cols).distinct()
-    w = Window.partitionBy("cat_id", "prd_key").orderBy(
-        *[F.col(c).asc_nulls_last() for c in order_cols]
+    versions = products.select(*group, *order_cols).distinct()
+    numbered = sequence_rows(
+        versions, [F.col(c).asc_nulls_last() for c in group + order_cols], "__n"
+    )
+    previous = numbered.select(
+        (F.col("__n") + 1).alias("__n"),
+        F.col("cat_id").alias("__prev_cat"),
+        F.col("prd_key").alias("__prev_key"),
+        F.col("prd_cost").alias("previous_cost"),
+    )
+    same_product = F.col("cat_id").eqNullSafe(F.col("__prev_cat")) & F.col("prd_key").eqNullSafe(
+        F.col("__prev_key")
     )
-    prev = F.lag("prd_cost").over(w)
     return (
-        versions.withColumn("previous_cost", prev)
-        .where(F.col("previous_cost").isNotNull() & (F.col("previous_cost") != F.col("prd_cost")))
+        numbered.join(previous, "__n")
+        .where(same_product & (F.col("previous_cost") != F.col("prd_cost")))
         .select(
             "cat_id",
             "prd_key",

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.plans import checks, gold, incremental, loads, models, reports, silver
-from strata.sources.storage import read_source, scratch_path
+from strata.sources.storage import materialize, read_source, scratch_path
 from strata.streaming import feeds as streams
 
 BRONZE_TABLES = (
@@ -112,8 +112,13 @@ def silver_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The three gold tables built from one silver run."""
     s = silver_tables(spark, data_dir)
-    customers = gold.dim_customers(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"])
-    products = gold.dim_products(s["crm_prd_info"], s["erp_px_cat_g1v2"])
+    # The dimensions are written once, as the gold load publishes them, so
+    # the fact's size checks and joins read them instead of rebuilding them.
+    customers = materialize(
+        gold.dim_customers(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"]),
+        "dim-customers",
+    )
+    products = materialize(gold.dim_products(s["crm_prd_info"], s["erp_px_cat_g1v2"]), "dim-products")
     return {
         "dim_customers": customers,
         "dim_products": products,

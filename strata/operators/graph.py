@@ -2,14 +2,14 @@
 
 Nodes of the first kind carry numeric ids, nodes of the second kind are keys;
 each edge links an id to a key.  Every id starts labelled with itself.  A
-round gives each key the smallest label among its ids, then each id the
-smallest label among its keys (and the label of its label), until no label
-changes.  Both steps are
-map-side combined ``min`` aggregations, so a key shared by a large share of
-the ids costs one partial row per task, and the label table is written after
-every round to keep the plan short.  With the label-of-label step, the
-number of rounds grows with the logarithm of the longest chain of id-key
-links, not with the data size.
+round gives each key the smallest label among its ids and each id the smallest
+label among its keys.  It also hands the label an id has found to the id that
+its current label names, and takes the label of its label, so whole groups
+merge at once and the number of rounds grows with the logarithm of the longest
+chain, in whatever order its ids run.  All steps are map-side combined ``min``
+aggregations, so a key shared by a large share of the ids costs one partial
+row per task.  The label table is written after every round to keep the plan
+short, and the table of the round before is removed.
 """
 
 from __future__ import annotations
@@ -17,54 +17,44 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.sources.storage import materialize
+from strata.sources.storage import discard, materialize, write_scratch
 
 
-def bipartite_components(
-    edges: DataFrame, ids: DataFrame, max_rounds: int = 100
-) -> tuple[DataFrame, DataFrame]:
+def bipartite_components(edges: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Label every id and key with the smallest id of its component.
 
     ``edges`` has columns ``id`` and ``key`` (no NULLs); ``ids`` lists every id
     (column ``id``), including ids without edges.  Returns ``(id_labels,
     key_labels)`` with columns (``id``, ``label``) and (``key``, ``label``).
     """
+    spark = edges.sparkSession
     edges = materialize(edges.distinct(), "graph-edges")
-    labels = materialize(ids.distinct().select("id", F.col("id").alias("label")), "graph-labels")
-    for _ in range(max_rounds):
-        key_labels = (
-            edges.join(labels, "id").groupBy("key").agg(F.min("label").alias("label"))
+    labels, current = write_scratch(
+        ids.distinct().select("id", F.col("id").alias("label")), "graph-labels"
+    )
+    while True:
+        key_labels = edges.join(labels, "id").groupBy("key").agg(F.min("label").alias("label"))
+        found = edges.join(key_labels, "key").groupBy("id").agg(F.min("label").alias("found"))
+        found = labels.join(found, "id", "left").select(
+            "id", "label", F.least("label", "found").alias("found")
         )
-        proposed = (
-            edges.join(key_labels, "key").groupBy("id").agg(F.min("label").alias("proposed"))
+        offered = (
+            found.where(F.col("found") < F.col("label"))
+            .groupBy(F.col("label").alias("id"))
+            .agg(F.min("found").alias("offered"))
         )
-        # Pointer jumping: a label is itself an id of the same component, so
-        # its own label may be taken too; long chains then close in a
-        # logarithmic number of rounds.
-        jumped = labels.select(F.col("id").alias("__via"), F.col("label").alias("__jump"))
+        jumped = labels.select(F.col("id").alias("label"), F.col("label").alias("jumped"))
         updated = (
-            labels.join(proposed, "id", "left")
-            .join(jumped, F.col("label") == F.col("__via"), "left")
-            .select(
-                "id",
-                F.least(
-                    F.col("label"),
-                    F.coalesce(F.col("proposed"), F.col("label")),
-                    F.coalesce(F.col("__jump"), F.col("label")),
-                ).alias("new_label"),
-                F.col("label"),
-            )
-            .select(
-                "id",
-                F.col("new_label").alias("label"),
-                (F.col("new_label") < F.col("label")).alias("changed"),
-            )
+            found.join(offered, "id", "left")
+            .join(jumped, "label", "left")
+            .select("id", "label", F.least("found", "offered", "jumped").alias("new"))
+            .select("id", F.col("new").alias("label"), (F.col("new") < F.col("label")).alias("changed"))
         )
-        updated = materialize(updated, "graph-labels")
-        labels = updated.select("id", "label")
-        if updated.where(F.col("changed")).limit(1).count() == 0:
+        updated, path = write_scratch(updated, "graph-labels")
+        changed = not updated.where("changed").isEmpty()
+        discard(spark, current)
+        labels, current = updated.select("id", "label"), path
+        if not changed:
             break
-    else:
-        raise RuntimeError(f"labels still changing after {max_rounds} rounds")
     key_labels = edges.join(labels, "id").groupBy("key").agg(F.min("label").alias("label"))
     return labels, key_labels

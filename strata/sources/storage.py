@@ -38,9 +38,36 @@ def work_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+# Scratch folders this process has made and not yet removed.
+_made: set[str] = set()
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unused folder name under the work root."""
-    return f"{work_root(spark)}/strata/{label}-{uuid.uuid4().hex}"
+    path = f"{work_root(spark)}/strata/{label}-{uuid.uuid4().hex}"
+    _made.add(path)
+    return path
+
+
+def discard(spark: SparkSession, *paths: str) -> None:
+    """Remove scratch folders that this process made; any other path is left alone."""
+    for path in paths:
+        if path in _made:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+            _made.discard(path)
+
+
+def clear_scratch(spark: SparkSession) -> None:
+    """Remove every scratch folder of this process, once no result that reads them is needed."""
+    discard(spark, *list(_made))
+
+
+def write_scratch(df: DataFrame, label: str) -> tuple[DataFrame, str]:
+    """``materialize`` that also returns the folder, for callers that ``discard`` it."""
+    path = scratch_path(df.sparkSession, label)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path), path
 
 
 def materialize(df: DataFrame, label: str) -> DataFrame:
@@ -51,10 +78,7 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     long lineages.  The write is a normal Spark job, so a lost executor only
     reruns its own tasks.
     """
-    spark = df.sparkSession
-    path = scratch_path(spark, label)
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    return write_scratch(df, label)[0]
 
 
 def read_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from strata.llm.words import text_shards
 from strata.sources.storage import read_source
 
 WINDOW = 4096
@@ -36,7 +37,6 @@ ROUNDS = 3
 # Tokens packed at a time, and words whose ids a task keeps.
 BATCH_TOKENS = 1 << 24
 KNOWN_WORDS = 700_000
-_MARK = "\x01"
 
 
 class WordTokenizer:
@@ -50,38 +50,33 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {}
-        self.mark = self._encode(_MARK)
-        if len(self.mark) != 1 or self._encode("a b") != self._encode("a") + self._encode("b"):
+        if self._encode("a b") != self._encode("a") + self._encode("b"):
             raise ValueError("packing needs a tokenizer that drops white space")
 
     def _encode(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
     def _learn(self, words: list[str]) -> None:
-        plain = [w for w in words if _MARK not in w]
-        for w in set(words).difference(plain):
-            self.known[w] = np.array(self._encode(w), "<u4").tobytes()
-        groups = [plain[k : k + 200] for k in range(0, len(plain), 200)]
-        texts = [f" {_MARK} ".join([*g, ""]) for g in groups]
-        for group, got in zip(
-            groups, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False), strict=True
-        ):
-            ids = np.array(got.ids, "<u4")
-            ends = np.flatnonzero(ids == self.mark[0])
-            raw, start = ids.tobytes(), 0
-            for word, end in zip(group, ends.tolist(), strict=True):
-                self.known[word] = raw[4 * start : 4 * end]
-                start = end + 1
-
-    def encode(self, text: str) -> bytes:
-        """The ids of ``text`` as little-endian 32-bit numbers."""
-        words = text.replace("\n", " ").split(" ")
-        if new := set(words).difference(self.known):
-            if len(self.known) > KNOWN_WORDS:
-                self.known.clear()
-                new = set(words)
-            self._learn(list(new))
-        return b"".join(map(self.known.__getitem__, words))
+        # Many words in one text cost less than each on its own; where a token
+        # starts tells which word it belongs to.
+        for k in range(0, len(words), 200):
+            group = words[k : k + 200]
+            got = self.tokenizer.encode(" ".join(group), add_special_tokens=False)
+            starts = np.fromiter((start for start, _ in got.offsets), np.int64, len(got.ids))
+            begins = np.cumsum([0, *(len(w) + 1 for w in group)])
+            ends = (4 * np.searchsorted(starts, begins)).tolist()
+            raw = np.array(got.ids, "<u4").tobytes()
+            self.known |= {w: raw[a:b] for w, a, b in zip(group, ends, ends[1:], strict=False)}
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as little-endian 32-bit numbers."""
+        words = [text.replace("\n", " ").split(" ") for text in texts]
+        new = set().union(*words).difference(self.known)
+        if len(self.known) + len(new) > KNOWN_WORDS:
+            self.known.clear()
+            new = set().union(*words)
+        self._learn(list(new))
+        return [b"".join(map(self.known.__getitem__, w)) for w in words]
 
 
 @cache
@@ -200,16 +195,16 @@ def _pack(definition, end_id: int, window: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _tokenizer(definition.value)
         ids, tokens, size, base = [], [], 0, 0
-        for batch in batches:
+        for batch in text_shards(batches):
             base = base or batch["task"][0].as_py() << 40
-            for i, text in zip(batch["id"].to_pylist(), batch["text"], strict=True):
-                ids.append(i)
-                tokens.append(tokenizer.encode(text.as_py() or "") + end)
-                size += len(tokens[-1]) // 4
-                if size >= BATCH_TOKENS:
-                    yield from packed(ids, tokens, base)
-                    base += size  # more than the number of its sequences
-                    ids, tokens, size = [], [], 0
+            got = tokenizer.encode([text or "" for text in batch["text"].to_pylist()])
+            ids += batch["id"].to_pylist()
+            tokens += [t + end for t in got]
+            size += sum(len(t) // 4 + 1 for t in got)
+            if size >= BATCH_TOKENS:
+                yield from packed(ids, tokens, base)
+                base += size  # more than the number of its sequences
+                ids, tokens, size = [], [], 0
         if ids:
             yield from packed(ids, tokens, base)
 

@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.words import mixed, shingle_sets, text_shards
+from strata.operators.dimensional import bounded_broadcast
 from strata.operators.graph import bipartite_components
 from strata.sources.storage import materialize, read_source
 
@@ -202,6 +203,8 @@ def near_duplicates(
         F.max_by("id", F.struct("popular", "id")).alias("head"),
         F.count("*").alias("n"),
     )
+    # Of texts in a family only; the list is short enough to send to every task
+    # unless there are very many, and then the texts are shuffled.
     dealt = members.join(family.where("n > 1"), "family").select(
         "id",
         "family",
@@ -210,9 +213,10 @@ def near_duplicates(
         (F.col("id") == F.col("head")).alias("centre"),
         F.pmod(F.hash("id"), "blocks").alias("block"),
     )
+    dealt = materialize(dealt, "near-dealt")
     fields = "id long, family long, blocks int, split boolean, centre boolean, block int"
     full = materialize(
-        texts.join(dealt, "id").select(*dealt.columns, "text").mapInArrow(_runs(size), f"{fields}, runs binary"),
+        texts.join(bounded_broadcast(dealt), "id").select(*dealt.columns, "text").mapInArrow(_runs(size), f"{fields}, runs binary"),
         "near-runs",
     )
     every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))

@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.words import mixed, shingle_sets, text_shards
+from strata.llm.words import mixed, release_memory, shingle_sets, text_shards
 from strata.operators.dimensional import bounded_broadcast
 from strata.operators.graph import bipartite_components
 from strata.sources.storage import materialize, read_source
@@ -38,7 +38,7 @@ from strata.sources.storage import materialize, read_source
 COORDINATES = 32
 MATCHES = 16
 # Runs of words that one task merges at a time; larger families are dealt to several.
-BLOCK_RUNS = 2_000_000
+BLOCK_RUNS = 1_000_000
 
 _FACTORS = mixed(np.arange(1, COORDINATES + 1, dtype=np.uint64) << np.uint64(32)) | np.uint64(1)
 
@@ -123,6 +123,8 @@ def _link_block(percent: int):
         label = linked(sets, percent, None if len(asked) == len(sets) else asked)
         root = rows["id"].groupby(label).transform("min")
         centre = label[rows["centre"].to_numpy()]
+        del sets
+        release_memory()
         return pd.DataFrame(
             {"id": rows["id"], "root": root, "stray": ~np.isin(label, centre) & rows["split"]}
         )

@@ -35,8 +35,8 @@ WINDOW = 4096
 UNITS = 512
 ROUNDS = 3
 # Tokens packed at a time, and words whose ids a task keeps.
-BATCH_TOKENS = 1 << 24
-KNOWN_WORDS = 700_000
+BATCH_TOKENS = 1 << 22
+KNOWN_WORDS = 400_000
 
 
 class WordTokenizer:
@@ -177,8 +177,8 @@ def _pack(definition, end_id: int, window: int):
     def packed(ids: list, tokens: list[bytes], base: int) -> Iterator[pa.RecordBatch]:
         lengths = np.array([len(t) // 4 for t in tokens], np.int64)
         plan = plan_batch(lengths, window)
-        for k in range(0, len(plan), 2000):
-            doc, start, length, sequence, offset = map(list, zip(*plan[k : k + 2000], strict=True))
+        for k in range(0, len(plan), 500):
+            doc, start, length, sequence, offset = map(list, zip(*plan[k : k + 500], strict=True))
             cut = [tokens[d][4 * s : 4 * (s + n)] for d, s, n in zip(doc, start, length, strict=True)]
             columns = [
                 pa.array([ids[d] for d in doc], pa.int64()),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import hashlib
 from collections.abc import Iterator
 
@@ -69,6 +70,13 @@ def text_bytes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(b"\xff".join([*raw, b""]), np.uint8), ends
 
 
+def release_memory() -> None:
+    """Give freed memory back to the machine, since idle Python workers live on."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
 def text_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Slices of at most ``SHARD_BYTES`` of text, or of one longer text."""
     for batch in batches:
@@ -79,6 +87,8 @@ def text_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             end = max(start + 1, int(np.searchsorted(size, before + SHARD_BYTES, side="right")))
             yield batch.slice(start, end - start)
             start = end
+        del batch
+        release_memory()
 
 
 def shingle_sets(texts: list[str | None], size: int) -> list[np.ndarray]:

@@ -25,7 +25,8 @@ def main(argv: list[str] | None = None) -> None:
     refresh.add_argument("--feeds", required=True)
     refresh.add_argument("--warehouse", required=True)
     refresh.add_argument("--run-id", required=True)
-    refresh.add_argument("--as-of", default="2025-01-01")
+    refresh.add_argument("--as-of", default=dt.date.today().isoformat(), help="check date, by default today")
+    refresh.add_argument("--catalog", help="prefix of catalog databases to publish the tables in")
     refresh.add_argument("--strict", action="store_true")
     job = sub.add_parser("job", help="run one named job")
     job.add_argument("name")
@@ -44,6 +45,7 @@ def main(argv: list[str] | None = None) -> None:
             args.run_id,
             as_of=dt.date.fromisoformat(args.as_of),
             strict=args.strict,
+            catalog=args.catalog,
         )
         result.show(truncate=False)
     else:

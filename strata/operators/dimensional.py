@@ -56,13 +56,6 @@ def bounded_broadcast(
     return df
 
 
-def enable_skew_handling(df: DataFrame) -> None:
-    """Make sure adaptive execution may re-plan joins and split skewed partitions."""
-    conf = df.sparkSession.conf
-    conf.set("spark.sql.adaptive.enabled", "true")
-    conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
-
-
 def lookup(
     left: DataFrame,
     right: DataFrame,
@@ -74,5 +67,4 @@ def lookup(
     Every left row is kept; it is repeated once per matching right row and
     gets NULLs when none matches.
     """
-    enable_skew_handling(left)
     return left.join(bounded_broadcast(right, max_broadcast_rows), on, "left")

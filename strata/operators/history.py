@@ -103,22 +103,28 @@ def valid_on(
     valid version keeps one row with NULL version columns.
 
     Instead of comparing each row with every version of its key, versions are
-    listed once per calendar month their range touches (ranges that end
-    before they start are empty and dropped; open ranges run to the last
-    month present in ``rows``) and joined on (key, month) before the exact
-    date test.  The candidates per row are then bounded by the versions
+    listed once per calendar month that their range touches and that occurs in
+    ``rows`` (ranges that end before they start are empty and dropped), and
+    joined on (key, month) before the exact date test.  A single row dated far
+    from all others so adds one month, not every month up to it.  The candidates per row are then bounded by the versions
     valid within one month, and a key with many versions spreads over its
     months.  ``versions`` must not share column names with ``rows``.
     """
-    last_month = rows.agg(F.max(F.trunc(F.col(row_date), "month"))).scalar()
-    first = F.trunc(F.col(start), "month")
-    through = F.coalesce(F.trunc(F.col(end), "month"), last_month)
-    spans = versions.where(
-        F.col(version_key).isNotNull()
-        & F.col(start).isNotNull()
-        & (F.col(end).isNull() | (F.col(end) >= F.col(start)))
-        & (first <= through)
-    ).withColumn("__month", F.explode(F.sequence(first, through, F.expr("INTERVAL 1 MONTH"))))
+    # At most one value per month of the calendar.
+    present = rows.agg(F.collect_set(F.trunc(F.col(row_date), "month"))).scalar()
+    first, last = F.trunc(F.col(start), "month"), F.trunc(F.col(end), "month")
+    month = F.col("__month")
+    spans = (
+        versions.where(
+            F.col(version_key).isNotNull()
+            & F.col(start).isNotNull()
+            & (F.col(end).isNull() | (F.col(end) >= F.col(start)))
+        )
+        .withColumn("__present", present)
+        .withColumn("__month", F.explode("__present"))
+        .where((month >= first) & (last.isNull() | (month <= last)))
+        .drop("__present")
+    )
     cond = (
         (F.col(row_key) == F.col(version_key))
         & (F.trunc(F.col(row_date), "month") == F.col("__month"))

@@ -60,7 +60,6 @@ def _load_layer(
     ok = len(results) == len(tables) and all(r.status == "ok" for r in results)
     if ok:
         pub.publish(spark, root, layer, run_id, results)
-        pub.register_layer(spark, root, layer, list(tables), run_id)
     return results, ok
 
 
@@ -137,7 +136,9 @@ def run_checks(
     """Store every check's rows for the silver run and append its scorecard,
     stamped with the run's load timestamp, to the scorecard history."""
     silver_tables = pub.read_layer(spark, root, "silver", BRONZE_TABLES, run_id)
-    bronze_sales = pub.read_layer(spark, root, "bronze", ["crm_sales_details"])["crm_sales_details"]
+    bronze_sales = pub.read_layer(spark, root, "bronze", ["crm_sales_details"], run_id)[
+        "crm_sales_details"
+    ]
     folder = f"{root.rstrip('/')}/quality/runs/{run_id}"
     for name, df in check_results(silver_tables, bronze_sales, as_of).items():
         df.write.mode("overwrite").parquet(f"{folder}/{name}")
@@ -145,10 +146,12 @@ def run_checks(
     card = checks.dq_scorecard(silver_tables, bronze_sales, as_of).select(
         F.lit(run_id).alias("run_id"), loaded_at.alias("loaded_at"), "*"
     )
-    card.write.mode("overwrite").parquet(f"{folder}/_scorecard")
-    spark.read.parquet(f"{folder}/_scorecard").write.mode("append").parquet(
-        f"{root.rstrip('/')}/quality/scorecard_history"
-    )
+    # The history has a folder per run, so a repeated run replaces its own part;
+    # the run's scorecard is written last and marks the checks as stored.
+    history = f"{root.rstrip('/')}/quality/scorecard_history/run_id={run_id}"
+    card.drop("run_id").write.mode("overwrite").parquet(history)
+    stored = spark.read.parquet(history).select(F.lit(run_id).alias("run_id"), "*")
+    stored.write.mode("overwrite").parquet(f"{folder}/_scorecard")
     return spark.read.parquet(f"{folder}/_scorecard")
 
 
@@ -179,7 +182,6 @@ def load_gold(spark: SparkSession, root: str, run_id: str, silver_run: str) -> D
     pub.append_audit(spark, root, run_id, "gold", results)
     if len(results) == len(GOLD_TABLES) and all(r.status == "ok" for r in results):
         pub.publish(spark, root, "gold", run_id, results)
-        pub.register_layer(spark, root, "gold", GOLD_TABLES, run_id)
     return _status_frame(spark, results, GOLD_TABLES)
 
 
@@ -190,12 +192,14 @@ def warehouse_refresh(
     run_id: str,
     as_of: dt.date = silver.DEFAULT_AS_OF,
     strict: bool = False,
+    catalog: str | None = None,
 ) -> DataFrame:
     """Run the whole warehouse under ``run_id``: layers, bronze, silver,
     checks and gold.  Layers this run already published are skipped, so a
-    stopped run resumes where it stopped.  Returns (layer, table_name, rows)
+    stopped run resumes where it stopped.  With ``catalog``, the tables are
+    also registered in the databases ``<catalog>_bronze``, ``_silver`` and
+    ``_gold``, once all of them are published.  Returns (layer, table_name, rows)
     for every published table of the run."""
-    pub.define_layers(spark, root)
     steps = [
         ("bronze", lambda: load_bronze(spark, source_dir, root, run_id)),
         (
@@ -221,6 +225,9 @@ def warehouse_refresh(
         failed = load_gold(spark, root, run_id, run_id).where(F.col("status") != "ok").limit(1).count()
         if failed:
             raise RuntimeError(f"gold load of run {run_id} failed; see the audit table")
+    if catalog:
+        for layer, names in (("bronze", BRONZE_TABLES), ("silver", BRONZE_TABLES), ("gold", GOLD_TABLES)):
+            pub.register_layer(spark, root, layer, names, run_id, catalog)
     parts = [
         pub.manifest(spark, root, layer, run_id).select(F.lit(layer).alias("layer"), "table_name", "rows")
         for layer in ("bronze", "silver", "gold")

@@ -25,9 +25,9 @@ from pyspark.sql import types as T
 
 from strata.sources.schemas import BRONZE, DELIVERED_FEEDS, TEXT_LIMIT
 
-# A field separator: a comma followed by an even number of double quotes up
-# to the end of the line, that is, a comma outside any quoted field.
-SEPARATOR_PATTERN = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# No field can hold this text, so that only unquoted empty fields are NULL.
+_NO_NULL_TEXT = "\x00"
+_CORRUPT = "corrupt"
 INTEGER_PATTERN = r"^ *[+-]?[0-9]+ *$"
 DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
@@ -39,20 +39,21 @@ def feed_of(file_name: Column) -> Column:
     return F.substring_index(file_name, "/", 2)
 
 
-def split_fields(line: Column) -> Column:
-    """The fields of one CSV line as an array of strings (NULL for unquoted empty)."""
-    raw = F.split(line, SEPARATOR_PATTERN, -1)
+def split_fields(line: Column, count: int) -> Column:
+    """The ``count`` fields of one CSV line as strings (NULL for unquoted empty).
 
-    def unquote(f: Column) -> Column:
-        quoted = f.startswith('"') & f.endswith('"') & (F.length(f) >= 2)
-        inner = F.substr(f, F.lit(2), F.length(f) - 2)
-        return (
-            F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"')))
-            .when(f == "", F.lit(None).cast("string"))
-            .otherwise(f)
-        )
-
-    return F.transform(raw, unquote)
+    NULL if the line has another number of fields; a blank line has one.
+    """
+    names = [f"f{i}" for i in range(count)]
+    schema = ", ".join(f"{n} string" for n in [*names, _CORRUPT])
+    options = {"escape": '"', "nullValue": _NO_NULL_TEXT, "columnNameOfCorruptRecord": _CORRUPT}
+    # Inside a lambda the parsed row is one value, however many fields are read from it.
+    fields = F.transform(
+        F.array(F.from_csv(line, schema, options)),
+        lambda row: F.when(row[_CORRUPT].isNull(), F.array(*(row[n] for n in names))),
+    )
+    blank = F.lit(None) if count > 1 else F.array(F.lit(None).cast("string"))
+    return F.when(F.trim(line) == "", blank).otherwise(F.get(fields, F.lit(0)))
 
 
 def _converts(value: Column, kind: T.DataType) -> Column:
@@ -85,7 +86,7 @@ def _feed_status(fields: Column, schema: T.StructType) -> Column:
         converts = converts & _converts(v, field.dataType)
     too_long = F.exists(fields, lambda f: F.coalesce(F.length(f) > TEXT_LIMIT, F.lit(False)))
     return (
-        F.when(F.size(fields) != n, "field_count")
+        F.when(fields.isNull(), "field_count")
         .when(~converts, "bad_value")
         .when(too_long, "too_long")
         .otherwise(STATUS_OK)
@@ -103,7 +104,12 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 def with_status(lines: DataFrame) -> DataFrame:
     """Add feed, fields and status to every line (headers included)."""
     feed = feed_of(F.col("file_name"))
-    fields = split_fields(F.col("line"))
+    fields = F.coalesce(
+        *(
+            F.when(F.col("feed") == name, split_fields(F.col("line"), len(BRONZE[table].fields)))
+            for name, table in DELIVERED_FEEDS.items()
+        )
+    )
     status = None
     for name, table in DELIVERED_FEEDS.items():
         s = _feed_status(F.col("fields"), BRONZE[table])

@@ -69,12 +69,6 @@ def table_path(root: str, layer: str, run_id: str, table: str) -> str:
     return f"{run_folder(root, layer, run_id)}/{table}"
 
 
-def define_layers(spark: SparkSession, root: str) -> None:
-    """Create the three layer namespaces in the session catalog."""
-    for layer in LAYERS:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION '{root.rstrip('/')}/{layer}/db'")
-
-
 def write_table(df: DataFrame, path: str, name: str) -> TableResult:
     """Write ``df`` to ``path`` (replacing an unpublished attempt) and count its rows.
 
@@ -89,7 +83,7 @@ def write_table(df: DataFrame, path: str, name: str) -> TableResult:
     except Exception as exc:
         state = getattr(exc, "getSqlState", lambda: None)()
         return TableResult(
-            name, 0, time.monotonic() - started, "failed", str(exc)[:2000], state
+            name, 0, time.monotonic() - started, "failed", str(exc), state
         )
 
 
@@ -167,13 +161,24 @@ def read_layer(
 
 
 def register_layer(
-    spark: SparkSession, root: str, layer: str, tables, run_id: str
+    spark: SparkSession, root: str, layer: str, tables, run_id: str, catalog: str
 ) -> None:
-    """Point the catalog tables ``<layer>.<table>`` at a published run."""
-    define_layers(spark, root)
+    """Point the catalog tables ``<catalog>_<layer>.<table>`` at a published run.
+
+    A table of that name that does not lie under ``root`` belongs to someone
+    else and is an error; no table is ever dropped.  Repeating the call
+    changes nothing.
+    """
+    database = f"{catalog}_{layer}"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     for t in tables:
-        spark.sql(f"DROP TABLE IF EXISTS {layer}.{t}")
-        spark.sql(
-            f"CREATE TABLE {layer}.{t} USING parquet "
-            f"LOCATION '{table_path(root, layer, run_id, t)}'"
-        )
+        name, path = f"{database}.{t}", table_path(root, layer, run_id, t)
+        if not spark.catalog.tableExists(name):
+            spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
+            continue
+        described = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first()
+        current = described.data_type.removeprefix("file:") if described else ""
+        if not current.startswith(f"{root.rstrip('/')}/".removeprefix("file:")):
+            raise ValueError(f"{name} exists and is not a table of the warehouse at {root}")
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+        spark.catalog.refreshTable(name)

@@ -11,6 +11,7 @@ import pandas as pd
 import pytest
 
 from strata.plans import jobs, silver
+from strata.sources.feeds import split_fields
 from strata.sources.schemas import BRONZE, DELIVERED_FEEDS
 from tests.conftest import assert_same_rows, data_dir, duck
 
@@ -18,7 +19,7 @@ from tests.conftest import assert_same_rows, data_dir, duck
 def split_line(line: str) -> list[str | None]:
     fields, cur, quoted = [], [], False
     for ch in line:
-        if ch == '"':
+        if ch == '"' and (quoted or not cur or cur[0] == '"'):
             quoted = not quoted
         if ch == "," and not quoted:
             fields.append("".join(cur))
@@ -74,6 +75,23 @@ def status_and_row(file_name: str, line: str):
     return feed, "ok", row
 
 
+def test_odd_lines(spark):
+    # Made-up lines of three fields.
+    cases = {
+        'a,Pot 12" wide,c': ["a", 'Pot 12" wide', "c"],
+        '"a,b","say ""hi""",c': ["a,b", 'say "hi"', "c"],
+        '"",,c': ["", None, "c"],
+        "a,b": None,
+        "a,b,c,d": None,
+        "": None,
+        " a , b,c ": [" a ", " b", "c "],
+        'a,b,"' + '""' * 100_000 + '"': ["a", "b", '"' * 100_000],
+    }
+    df = spark.createDataFrame([(line,) for line in cases], "line string")
+    got = {r.line: r.fields for r in df.select("line", split_fields(df.line, 3).alias("fields")).collect()}
+    assert got == cases
+
+
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
 def folder(request):
     return data_dir(request.param)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import pandas as pd
 import pytest
 
@@ -62,9 +64,21 @@ def test_chain_and_shared_key(spark):
     assert got == {1: (1, 3, 2), 2: (1, 3, 2), 3: (1, 3, 2), 4: (4, 1, 1), 5: (5, 1, 0)}
 
 
-def test_long_chain(spark):
-    # Made-up chain: id i links to keys k(i) and k(i+1), so all ids form one group.
-    rows = [(i, f"k{i}") for i in range(200)] + [(i, f"k{i + 1}") for i in range(200)]
+def _chain(order: str) -> list[int]:
+    ids = list(range(2000))
+    if order == "two-ended":
+        return ids[::2] + ids[1::2][::-1]
+    if order == "falling to both ends":
+        return ids[::-2][::-1] + ids[::2][::-1]
+    random.Random(7).shuffle(ids)
+    return ids
+
+
+@pytest.mark.parametrize("order", ["two-ended", "falling to both ends", "shuffled"])
+def test_long_chain(spark, order):
+    # Made-up chain: neighbours share a key, so all ids form one group.
+    ids = _chain(order)
+    rows = [(i, f"k{n}") for n, i in enumerate(ids)] + [(i, f"k{n + 1}") for n, i in enumerate(ids)]
     df = spark.createDataFrame(rows, "cst_id bigint, cst_key string")
     got = {tuple(r)[1:] for r in reports.customer_identity_groups(df).collect()}
-    assert got == {(0, 200, 201)}
+    assert got == {(0, len(set(ids)), 2001)}

@@ -135,3 +135,20 @@ def test_warehouse_refresh_resumes(spark, folders):
     assert gold[("gold", "fact_sales")] == 1 and gold[("silver", "crm_cust_info")] == 3
     history = spark.read.parquet(f"{root}/quality/scorecard_history")
     assert history.where(F.col("run_id") == "run1").count() == 16
+
+
+def test_catalog_tables_of_others_stay(spark, folders):
+    src, root = folders
+    spark.sql("CREATE DATABASE IF NOT EXISTS mine_silver")
+    spark.range(3).write.mode("overwrite").saveAsTable("mine_silver.crm_cust_info")
+    loads.warehouse_refresh(spark, src, root, "run1")
+    with pytest.raises(ValueError, match="not a table of the warehouse"):
+        loads.warehouse_refresh(spark, src, root, "run1", catalog="mine")
+    assert spark.table("mine_silver.crm_cust_info").count() == 3
+    for run in ("run1", "run2"):
+        loads.warehouse_refresh(spark, src, root, run, catalog="ours")
+        assert spark.table("ours_gold.fact_sales").count() == 1
+        assert run in spark.table("ours_silver.crm_cust_info").inputFiles()[0]
+    for name in ("mine", "ours"):
+        for layer in ("bronze", "silver", "gold"):
+            spark.sql(f"DROP DATABASE IF EXISTS {name}_{layer} CASCADE")

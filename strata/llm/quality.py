@@ -10,6 +10,7 @@ which come from the Mahalanobis distances under each class's Cholesky factor.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from operator import eq
 
@@ -48,10 +49,9 @@ def statistics(text: str) -> list[float]:
         return [0.0] * len(STATISTICS)
     seen = np.bincount(raw, minlength=256)
     size, n = len(raw), len(words)
-    distinct = set(words)
+    distinct = Counter(words)
     repeats = sum(map(eq, words, words[1:]))
     bare = sum(1 for w in distinct if w.isalpha()) / len(distinct)
-    top = max(map(words[:: max(1, n // 64)].count, words[:: max(1, n // 8)]))
     letters = size - seen[32] - seen[10]
     root = np.sqrt
     return [
@@ -68,7 +68,7 @@ def statistics(text: str) -> list[float]:
             bare,
             root(seen[10] / n),
             root((seen[46] + seen[63]) / n),
-            root(top / min(n, 64)),
+            root(max(distinct.values()) / n),
         )
     ]
 

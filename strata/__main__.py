@@ -1,13 +1,14 @@
 """Command line: run the warehouse refresh or one named job.
 
     python -m strata refresh --feeds DIR --warehouse DIR --run-id ID [--strict]
-    python -m strata job NAME --data DIR --out DIR
+    python -m strata job NAME --data DIR --out DIR [--state DIR]
 
 ``refresh`` loads the six CSV feeds under ``--feeds`` through bronze, silver,
 the quality checks and gold into ``--warehouse``; rerunning with the same run
 id resumes after the last published layer.  ``job`` runs one job of
 ``strata.plans.jobs`` on a folder of Parquet tables and writes its result as
-Parquet to ``--out``.
+Parquet to ``--out``.  Streams and merges of delivered feeds keep their progress
+in ``--state``; run again with the same folder, they apply only what is new.
 """
 
 from __future__ import annotations
@@ -32,6 +33,7 @@ def main(argv: list[str] | None = None) -> None:
     job.add_argument("name")
     job.add_argument("--data", required=True)
     job.add_argument("--out", required=True)
+    job.add_argument("--state", help="folder where a stream or merge keeps its progress")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"strata-{args.command}").getOrCreate()
@@ -51,7 +53,8 @@ def main(argv: list[str] | None = None) -> None:
     else:
         from strata.plans import jobs
 
-        getattr(jobs, args.name)(spark, args.data).write.mode("errorifexists").parquet(args.out)
+        kept = {"state": args.state} if args.state else {}
+        getattr(jobs, args.name)(spark, args.data, **kept).write.mode("errorifexists").parquet(args.out)
 
 
 if __name__ == "__main__":

@@ -72,6 +72,10 @@ class FileLedger:
             return lines
         return lines.join(ledger.select("file_name").distinct(), "file_name", "left_anti")
 
+    def up_to_date(self, new: DataFrame) -> bool:
+        """Whether a batch was applied before and ``new`` has no lines to add."""
+        return self.last_seq() > 0 and new.isEmpty()
+
     def write(self, part: str, seq: int, df: DataFrame) -> None:
         df.write.mode("overwrite").parquet(f"{self.root}/{part}/seq={seq}")
 
@@ -93,6 +97,8 @@ def ingest_lines(spark: SparkSession, root: str, lines: DataFrame) -> DataFrame:
     ledger = FileLedger(spark, root)
     seq = ledger.last_seq() + 1
     new = ledger.new_lines(lines)
+    if ledger.up_to_date(new):
+        return ledger.committed("status").drop("seq")
     parsed = feeds.parse_lines(new)
     for feed, table in DELIVERED_FEEDS.items():
         ledger.write(f"delivered/{table}", seq, feeds.feed_rows(parsed, feed, keep=("file_name", "line_no")))
@@ -123,6 +129,8 @@ def append_sales(
     ledger = FileLedger(spark, root)
     seq = ledger.last_seq() + 1
     new = ledger.new_lines(lines)
+    if ledger.up_to_date(new):
+        return sales_table(spark, root, base)
     seen = ledger.committed("rows")
     rows = _delivered_rows(new, SALES_FEED, seen)
     cleaned = rows.select(F.col("line"), *silver.sales_columns(strict=False))
@@ -156,6 +164,8 @@ def upsert_customers(
     seq = last + 1
     current = _committed_state(ledger, last, base)
     new = ledger.new_lines(lines)
+    if ledger.up_to_date(new):
+        return customers_table(spark, root, base)
     rows = feeds.feed_rows(feeds.parse_lines(new), CUSTOMER_FEED)
     merged = _newest_customers(current.unionByName(rows))
     ledger.write("state", seq, merged)
@@ -203,6 +213,8 @@ def merge_products(
     ledger = FileLedger(spark, root)
     seq = ledger.last_seq() + 1
     new = ledger.new_lines(lines)
+    if ledger.up_to_date(new):
+        return products_table(spark, root, base)
     seen = ledger.committed("rows")
     rows = _delivered_rows(new, PRODUCT_FEED, seen)
     ledger.write("rows", seq, rows)

@@ -280,50 +280,49 @@ def repeated_sales_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- delivered feeds --------------------------------------------------------
 
 
-def feed_ingest_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+# These jobs keep what they have applied in a state folder.  Called again with
+# the same folder they go on where they stopped and apply only new files;
+# without one they start from the given tables.
+
+
+def feed_ingest_quarantine(
+    spark: SparkSession, data_dir: str, state: str | None = None
+) -> DataFrame:
     """Land the delivered lines (good ones typed per feed, bad ones in
     quarantine) and return every data line's status: ok, field_count,
     bad_value or too_long."""
     lines = read_source(spark, data_dir, "feed_lines")
-    return incremental.ingest_lines(spark, scratch_path(spark, "ingest"), lines)
-
-
-def _in_two_deliveries(spark: SparkSession, data_dir: str, label: str, merge):
-    """Apply the delivered files in two batches (before and after the middle
-    of the delivery period), the way a daily job would catch up."""
-    lines = read_source(spark, data_dir, "feed_lines")
-    bounds = lines.agg(F.min("received_at").alias("lo"), F.max("received_at").alias("hi")).first()
-    root = scratch_path(spark, label)
-    if bounds["lo"] is not None:
-        middle = bounds["lo"] + (bounds["hi"] - bounds["lo"]) / 2
-        merge(spark, root, lines.where(F.col("received_at") < F.lit(middle)))
-    return merge(spark, root, lines)
+    return incremental.ingest_lines(spark, state or scratch_path(spark, "ingest"), lines)
 
 
-def sales_incremental_append(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_incremental_append(
+    spark: SparkSession, data_dir: str, state: str | None = None
+) -> DataFrame:
     """Silver sales after appending delivered lines exactly once."""
     base = read_source(spark, data_dir, "crm_sales_details")
-    return _in_two_deliveries(
-        spark, data_dir, "sales-append",
-        lambda s, root, lines: incremental.append_sales(s, root, base, lines),
-    )
+    lines = read_source(spark, data_dir, "feed_lines")
+    return incremental.append_sales(spark, state or scratch_path(spark, "sales-append"), base, lines)
 
 
-def customer_feed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_feed_upsert(
+    spark: SparkSession, data_dir: str, state: str | None = None
+) -> DataFrame:
     """Silver customers after merging delivered customer lines."""
     base = read_source(spark, data_dir, "crm_cust_info")
-    return _in_two_deliveries(
-        spark, data_dir, "customer-upsert",
-        lambda s, root, lines: incremental.upsert_customers(s, root, base, lines),
+    lines = read_source(spark, data_dir, "feed_lines")
+    return incremental.upsert_customers(
+        spark, state or scratch_path(spark, "customer-upsert"), base, lines
     )
 
 
-def product_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_history_merge(
+    spark: SparkSession, data_dir: str, state: str | None = None
+) -> DataFrame:
     """The product history after applying delivered versions."""
     base = read_source(spark, data_dir, "crm_prd_info")
-    return _in_two_deliveries(
-        spark, data_dir, "product-merge",
-        lambda s, root, lines: incremental.merge_products(s, root, base, lines),
+    lines = read_source(spark, data_dir, "feed_lines")
+    return incremental.merge_products(
+        spark, state or scratch_path(spark, "product-merge"), base, lines
     )
 
 
@@ -340,8 +339,9 @@ def load_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- streams ----------------------------------------------------------------
 
 
-def _stream_folders(spark: SparkSession, label: str) -> tuple[str, str]:
-    out = scratch_path(spark, label)
+def _stream_folders(spark: SparkSession, label: str, state: str | None) -> tuple[str, str]:
+    """The output folder of a stream and its checkpoint; a kept ``state`` folder resumes it."""
+    out = state or scratch_path(spark, label)
     return out, f"{out}/_checkpoint"
 
 
@@ -349,10 +349,12 @@ def _feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return streams.read_feed_lines(spark, data_dir, pattern="feed_lines.parquet")
 
 
-def sales_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_stream_ingest(
+    spark: SparkSession, data_dir: str, state: str | None = None
+) -> DataFrame:
     """Stream delivered sales lines into a cleaned sales table (and bad lines
     into a quarantine table); returns the sales table."""
-    out, checkpoint = _stream_folders(spark, "sales-stream")
+    out, checkpoint = _stream_folders(spark, "sales-stream", state)
     streams.ingest_sales(_feed_stream(spark, data_dir), f"{out}/sales", checkpoint)
     streams.quarantine_lines(
         _feed_stream(spark, data_dir), f"{out}/quarantine", f"{out}/_quarantine_checkpoint"
@@ -360,23 +362,29 @@ def sales_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/sales")
 
 
-def sales_stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_stream_daily_revenue(
+    spark: SparkSession, data_dir: str, state: str | None = None
+) -> DataFrame:
     """On-time daily revenue per order date, late lines counted apart."""
-    out, checkpoint = _stream_folders(spark, "daily-revenue")
+    out, checkpoint = _stream_folders(spark, "daily-revenue", state)
     streams.run_daily_revenue(_feed_stream(spark, data_dir), out, checkpoint)
     return streams.daily_revenue(spark, out)
 
 
-def feed_arrival_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_arrival_monitor(
+    spark: SparkSession, data_dir: str, state: str | None = None
+) -> DataFrame:
     """Files, data lines and bad lines per feed and arrival hour."""
-    out, checkpoint = _stream_folders(spark, "arrival-monitor")
+    out, checkpoint = _stream_folders(spark, "arrival-monitor", state)
     streams.run_arrival_monitor(_feed_stream(spark, data_dir), out, checkpoint)
     return streams.arrival_monitor(spark, out)
 
 
-def feed_resend_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_resend_detection(
+    spark: SparkSession, data_dir: str, state: str | None = None
+) -> DataFrame:
     """Delivered lines repeating an earlier line of their feed."""
-    out, checkpoint = _stream_folders(spark, "resend-detection")
+    out, checkpoint = _stream_folders(spark, "resend-detection", state)
     streams.run_resend_detection(_feed_stream(spark, data_dir), out, checkpoint)
     return streams.resent_lines(spark, out)
 
@@ -387,14 +395,20 @@ def feed_resend_detection(spark: SparkSession, data_dir: str) -> DataFrame:
 def demand_forecast_by_product_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next quarter's monthly quantity forecast per product code."""
     s = silver_tables(spark, data_dir)
-    return models.demand_forecast_by_product_month(s["crm_sales_details"], s["crm_prd_info"])
+    return models.demand_forecast_by_product_month(
+        s["crm_sales_details"], s["crm_prd_info"], silver.DEFAULT_AS_OF
+    )
 
 
 def repeat_purchase_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scored customers of the 90-day repeat-purchase model."""
     s = silver_tables(spark, data_dir)
     return models.repeat_purchase_model(
-        s["crm_sales_details"], s["crm_cust_info"], s["erp_cust_az12"]
+        s["crm_sales_details"],
+        s["crm_cust_info"],
+        s["erp_cust_az12"],
+        s["erp_loc_a101"],
+        silver.DEFAULT_AS_OF,
     )
 
 

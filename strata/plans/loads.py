@@ -4,14 +4,16 @@ Each load writes its tables (concurrently) into a new run folder, appends per-ta
 seconds, status and errors to the audit table, and publishes the run only if
 every table was written (see :mod:`strata.sources.publish`).  A failed load
 therefore changes no published table.  ``warehouse_refresh`` runs all layers
-in order under one run id and, when restarted with the same run id, skips the
-layers that run already published.
+in order under one run id and publishes them together; restarted with the same
+run id, it skips the layers that the run has already written.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import time
 import uuid
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,10 +23,12 @@ from pyspark.sql.utils import AnalysisException
 from strata.plans import checks, gold, silver
 from strata.sources import publish as pub
 from strata.sources.csv_feeds import read_feed
-from strata.sources.schemas import BRONZE, FEED_FILES
+from strata.sources.schemas import BRONZE, FEED_FILES, GOLD, SILVER, require_schema
 
 BRONZE_TABLES = tuple(BRONZE)
-GOLD_TABLES = ("dim_customers", "dim_products", "fact_sales")
+DIMENSIONS = ("dim_customers", "dim_products")
+GOLD_TABLES = (*DIMENSIONS, "fact_sales")
+LAYER_SCHEMAS = {"bronze": BRONZE, "silver": SILVER, "gold": GOLD}
 
 
 def new_run_id() -> str:
@@ -41,26 +45,45 @@ def _status_frame(spark: SparkSession, results: list[pub.TableResult], tables) -
     return spark.createDataFrame(rows, "table_name string, rows bigint, status string")
 
 
-def _load_layer(
+def _write_tables(
+    root: str, layer: str, run_id: str, names: tuple[str, ...], plan: Callable[[], dict[str, DataFrame]]
+) -> list[pub.TableResult]:
+    """Write the tables ``names`` that ``plan`` returns, as concurrent Spark jobs.
+
+    An error in planning, or a table unlike its declared schema, fails them all.
+    """
+    started = time.monotonic()
+    try:
+        tables = plan()
+        for name in names:
+            require_schema(tables[name], LAYER_SCHEMAS[layer][name], name)
+    except Exception as exc:
+        return [pub.failed_table(name, started, exc) for name in names]
+    with ThreadPoolExecutor(max_workers=len(names)) as pool:
+        futures = [
+            pool.submit(pub.write_table, tables[name], pub.table_path(root, layer, run_id, name), name)
+            for name in names
+        ]
+        return [f.result() for f in futures]
+
+
+def _finish_layer(
     spark: SparkSession,
     root: str,
     layer: str,
     run_id: str,
-    tables: dict[str, DataFrame],
-) -> tuple[list[pub.TableResult], bool]:
-    # The tables are independent, so their writes run as concurrent Spark
-    # jobs; the run is published only if every one of them succeeded.
-    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
-        futures = [
-            pool.submit(pub.write_table, df, pub.table_path(root, layer, run_id, name), name)
-            for name, df in tables.items()
-        ]
-        results = [f.result() for f in futures]
+    names: tuple[str, ...],
+    results: list[pub.TableResult],
+    publish: bool,
+) -> DataFrame:
+    """Record the results in the audit and, if all are ok, mark the layer as
+    written and ``publish`` it.  Returns the status of every table."""
     pub.append_audit(spark, root, run_id, layer, results)
-    ok = len(results) == len(tables) and all(r.status == "ok" for r in results)
-    if ok:
-        pub.publish(spark, root, layer, run_id, results)
-    return results, ok
+    if len(results) == len(names) and all(r.status == "ok" for r in results):
+        pub.write_manifest(spark, root, layer, run_id, results)
+        if publish:
+            pub.publish(spark, root, [layer], run_id)
+    return _status_frame(spark, results, names)
 
 
 def load_bronze(
@@ -69,18 +92,23 @@ def load_bronze(
     root: str,
     run_id: str | None = None,
     multiline: bool = False,
+    publish: bool = True,
 ) -> DataFrame:
     """Load the six CSV feeds into bronze as one all-or-nothing refresh.
 
     Returns one row per bronze table (table_name, rows, status).
     """
     run_id = run_id or new_run_id()
-    tables = {
-        name: read_feed(spark, f"{source_dir.rstrip('/')}/{FEED_FILES[name]}", BRONZE[name], multiline)
-        for name in BRONZE_TABLES
-    }
-    results, _ = _load_layer(spark, root, "bronze", run_id, tables)
-    return _status_frame(spark, results, BRONZE_TABLES)
+
+    def plan() -> dict[str, DataFrame]:
+        folder = source_dir.rstrip("/")
+        return {
+            name: read_feed(spark, f"{folder}/{FEED_FILES[name]}", BRONZE[name], multiline)
+            for name in BRONZE_TABLES
+        }
+
+    results = _write_tables(root, "bronze", run_id, BRONZE_TABLES, plan)
+    return _finish_layer(spark, root, "bronze", run_id, BRONZE_TABLES, results, publish)
 
 
 def load_silver(
@@ -91,6 +119,7 @@ def load_silver(
     as_of: dt.date = silver.DEFAULT_AS_OF,
     loaded_at: dt.datetime | None = None,
     strict: bool = True,
+    publish: bool = True,
 ) -> DataFrame:
     """Rebuild the six silver tables from bronze with one load timestamp.
 
@@ -99,10 +128,13 @@ def load_silver(
     """
     run_id = run_id or new_run_id()
     loaded_at = loaded_at or dt.datetime.now().replace(microsecond=0)
-    bronze = bronze or pub.read_layer(spark, root, "bronze", BRONZE_TABLES)
-    tables = silver.build_silver(bronze, loaded_at, as_of=as_of, strict=strict)
-    results, _ = _load_layer(spark, root, "silver", run_id, tables)
-    return _status_frame(spark, results, BRONZE_TABLES)
+
+    def plan() -> dict[str, DataFrame]:
+        source = bronze or pub.read_layer(spark, root, "bronze", BRONZE_TABLES)
+        return silver.build_silver(source, loaded_at, as_of=as_of, strict=strict)
+
+    results = _write_tables(root, "silver", run_id, BRONZE_TABLES, plan)
+    return _finish_layer(spark, root, "silver", run_id, BRONZE_TABLES, results, publish)
 
 
 def check_results(
@@ -155,34 +187,33 @@ def run_checks(
     return spark.read.parquet(f"{folder}/_scorecard")
 
 
-def load_gold(spark: SparkSession, root: str, run_id: str, silver_run: str) -> DataFrame:
-    """Materialize the star schema of one silver run and publish it."""
-    s = pub.read_layer(spark, root, "silver", BRONZE_TABLES, silver_run)
-    customers_path = pub.table_path(root, "gold", run_id, "dim_customers")
-    products_path = pub.table_path(root, "gold", run_id, "dim_products")
-    results = [
-        pub.write_table(
-            gold.dim_customers(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"]),
-            customers_path,
-            "dim_customers",
-        ),
-        pub.write_table(
-            gold.dim_products(s["crm_prd_info"], s["erp_px_cat_g1v2"]), products_path, "dim_products"
-        ),
-    ]
+def load_gold(
+    spark: SparkSession, root: str, run_id: str, silver_run: str, publish: bool = True
+) -> DataFrame:
+    """Write the star schema of one silver run: the dimensions, then the fact
+    that reads them.  Returns one row per table (table_name, rows, status)."""
+
+    def silver_of_run() -> dict[str, DataFrame]:
+        return pub.read_layer(spark, root, "silver", BRONZE_TABLES, silver_run)
+
+    def plan_dimensions() -> dict[str, DataFrame]:
+        s = silver_of_run()
+        return {
+            "dim_customers": gold.dim_customers(
+                s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"]
+            ),
+            "dim_products": gold.dim_products(s["crm_prd_info"], s["erp_px_cat_g1v2"]),
+        }
+
+    def plan_fact() -> dict[str, DataFrame]:
+        dims = pub.read_layer(spark, root, "gold", DIMENSIONS, run_id)
+        sales = silver_of_run()["crm_sales_details"]
+        return {"fact_sales": gold.fact_sales(sales, dims["dim_products"], dims["dim_customers"])}
+
+    results = _write_tables(root, "gold", run_id, DIMENSIONS, plan_dimensions)
     if all(r.status == "ok" for r in results):
-        fact = gold.fact_sales(
-            s["crm_sales_details"],
-            spark.read.parquet(products_path),
-            spark.read.parquet(customers_path),
-        )
-        results.append(
-            pub.write_table(fact, pub.table_path(root, "gold", run_id, "fact_sales"), "fact_sales")
-        )
-    pub.append_audit(spark, root, run_id, "gold", results)
-    if len(results) == len(GOLD_TABLES) and all(r.status == "ok" for r in results):
-        pub.publish(spark, root, "gold", run_id, results)
-    return _status_frame(spark, results, GOLD_TABLES)
+        results += _write_tables(root, "gold", run_id, ("fact_sales",), plan_fact)
+    return _finish_layer(spark, root, "gold", run_id, GOLD_TABLES, results, publish)
 
 
 def warehouse_refresh(
@@ -194,37 +225,33 @@ def warehouse_refresh(
     strict: bool = False,
     catalog: str | None = None,
 ) -> DataFrame:
-    """Run the whole warehouse under ``run_id``: layers, bronze, silver,
-    checks and gold.  Layers this run already published are skipped, so a
-    stopped run resumes where it stopped.  With ``catalog``, the tables are
-    also registered in the databases ``<catalog>_bronze``, ``_silver`` and
-    ``_gold``, once all of them are published.  Returns (layer, table_name, rows)
-    for every published table of the run."""
-    steps = [
-        ("bronze", lambda: load_bronze(spark, source_dir, root, run_id)),
-        (
-            "silver",
-            lambda: load_silver(
-                spark,
-                root,
-                pub.read_layer(spark, root, "bronze", BRONZE_TABLES, run_id),
-                run_id,
-                as_of=as_of,
-                strict=strict,
-            ),
+    """Run the whole warehouse under ``run_id``: bronze, silver, checks and gold.
+
+    Nothing is published before all of it is written; then one step publishes
+    the three layers together, so readers never see layers of different runs.
+    A stopped run, started again, skips the layers that it has written.  With
+    ``catalog``, the tables are also registered in the databases
+    ``<catalog>_bronze``, ``_silver`` and ``_gold``.  Returns (layer,
+    table_name, rows) for every published table of the run.
+    """
+
+    def bronze_of_run() -> dict[str, DataFrame]:
+        return pub.read_layer(spark, root, "bronze", BRONZE_TABLES, run_id)
+
+    steps = {
+        "bronze": lambda: load_bronze(spark, source_dir, root, run_id, publish=False),
+        "silver": lambda: load_silver(
+            spark, root, bronze_of_run(), run_id, as_of=as_of, strict=strict, publish=False
         ),
-    ]
-    for layer, step in steps:
-        if not pub.is_published(spark, root, layer, run_id):
-            status = step().where(F.col("status") != "ok").limit(1).count()
-            if status:
-                raise RuntimeError(f"{layer} load of run {run_id} failed; see the audit table")
-    if not _checks_stored(spark, root, run_id):
-        run_checks(spark, root, run_id, as_of)
+        "gold": lambda: load_gold(spark, root, run_id, run_id, publish=False),
+    }
+    for layer, step in steps.items():
+        if layer == "gold" and not _checks_stored(spark, root, run_id):
+            run_checks(spark, root, run_id, as_of)
+        if not pub.is_written(spark, root, layer, run_id) and not step().where("status <> 'ok'").isEmpty():
+            raise RuntimeError(f"{layer} load of run {run_id} failed; see the audit table")
     if not pub.is_published(spark, root, "gold", run_id):
-        failed = load_gold(spark, root, run_id, run_id).where(F.col("status") != "ok").limit(1).count()
-        if failed:
-            raise RuntimeError(f"gold load of run {run_id} failed; see the audit table")
+        pub.publish(spark, root, pub.LAYERS, run_id)
     if catalog:
         for layer, names in (("bronze", BRONZE_TABLES), ("silver", BRONZE_TABLES), ("gold", GOLD_TABLES)):
             pub.register_layer(spark, root, layer, names, run_id, catalog)

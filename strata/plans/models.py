@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +23,8 @@ from strata.sources.storage import materialize
 FORECAST_MONTHS = 3
 REPEAT_WINDOW_DAYS = 90
 SEGMENTS = 5
+# Countries are hashed to this many indicator features.
+COUNTRY_SLOTS = 32
 
 
 def _month_index(c) -> F.Column:
@@ -34,11 +36,14 @@ def _index_month(c) -> F.Column:
 
 
 def demand_forecast_by_product_month(
-    sales: DataFrame, products: DataFrame, horizon: int = FORECAST_MONTHS
+    sales: DataFrame,
+    products: DataFrame,
+    as_of: dt.date,
+    horizon: int = FORECAST_MONTHS,
 ) -> DataFrame:
     """Monthly quantity forecast for the ``horizon`` months after the data ends.
 
-    Each known product code's monthly quantities, zero-filled from its first
+    Orders dated after ``as_of`` are misdated and left out.  Each known product code's monthly quantities, zero-filled from its first
     sale to the last month in the data, are fitted with a least-squares line
     (from per-product sums, a map-side combined aggregation).  The forecast is
     the line's value in each future month, floored at zero.
@@ -46,7 +51,7 @@ def demand_forecast_by_product_month(
     codes = products.where(F.col("prd_key").isNotNull()).select(
         F.col("prd_key").alias("sls_prd_key")
     ).distinct()
-    lines = sales.where(F.col("sls_order_dt").isNotNull() & F.col("sls_prd_key").isNotNull())
+    lines = sales.where((F.col("sls_order_dt") <= F.lit(as_of)) & F.col("sls_prd_key").isNotNull())
     lines = lines.join(bounded_broadcast(codes), "sls_prd_key", "left_semi")
     monthly = lines.groupBy("sls_prd_key", _month_index(F.col("sls_order_dt")).alias("t")).agg(
         F.coalesce(F.sum("sls_quantity"), F.lit(0)).alias("y")
@@ -99,6 +104,15 @@ def _customer_activity(sales: DataFrame, cutoff) -> DataFrame:
     )
 
 
+def _with_country(data: DataFrame, customers: DataFrame, locations: DataFrame) -> DataFrame:
+    """``data`` with each customer's country; repeated ERP ids collapse to one row."""
+    found = locations.groupBy("cid").agg(F.max("cntry").alias("country"))
+    known = customers.join(found, customers.cst_key == found.cid).select(
+        F.col("cst_id").alias("sls_cust_id"), "country"
+    )
+    return data.join(known, "sls_cust_id", "left").fillna({"country": "n/a"})
+
+
 def _demographics(customers: DataFrame, demographics: DataFrame, cutoff) -> DataFrame:
     """Age and gender per customer id; repeated ERP ids collapse to one row."""
     demo = demographics.groupBy(F.col("cid")).agg(
@@ -134,17 +148,20 @@ def repeat_purchase_model(
     sales: DataFrame,
     customers: DataFrame,
     demographics: DataFrame,
+    locations: DataFrame,
+    as_of: dt.date,
     window_days: int = REPEAT_WINDOW_DAYS,
     test_share: int = 5,
 ) -> DataFrame:
     """Train and score a model of "orders again within ``window_days``".
 
-    The cutoff is ``window_days`` before the latest order date.  Features come
-    from each customer's orders up to the cutoff and its demographics; the
-    label is whether it ordered in the following window.  About one customer
+    The cutoff is ``window_days`` before the latest order date up to ``as_of``;
+    later orders are misdated and left out.  Features come from each customer's
+    orders up to the cutoff, its demographics and its country; the label is whether it ordered in the following window.  About one customer
     in ``test_share`` (by a hash of the id) is held out; every customer is
     scored.  Returns the features, label, split and predicted probability.
     """
+    sales = sales.where(F.col("sls_order_dt") <= F.lit(as_of))
     last = sales.agg(F.max("sls_order_dt")).scalar()
     cutoff = F.date_sub(last, window_days)
     activity = _customer_activity(sales, cutoff)
@@ -169,11 +186,13 @@ def repeat_purchase_model(
             ),
         )
     )
+    data = _with_country(data, customers, locations)
     # Features are read by training and by scoring: write them once.
     data = materialize(data, "repeat-purchase-features")
     stages = Pipeline(
         stages=[
-            VectorAssembler(inputCols=REPEAT_FEATURES, outputCol="raw_features"),
+            FeatureHasher(inputCols=["country"], outputCol="countries", numFeatures=COUNTRY_SLOTS),
+            VectorAssembler(inputCols=[*REPEAT_FEATURES, "countries"], outputCol="raw_features"),
             StandardScaler(inputCol="raw_features", outputCol="features", withMean=True),
             LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
         ]
@@ -183,6 +202,7 @@ def repeat_purchase_model(
     return scored.select(
         "sls_cust_id",
         *REPEAT_FEATURES,
+        "country",
         "label",
         "split",
         vector_to_array("probability")[1].alias("probability"),

@@ -1,11 +1,12 @@
 """Publishing warehouse layers all-or-nothing, and the load audit.
 
 A layer load writes every table of the layer into a new run folder
-``<root>/<layer>/runs/<run_id>/<table>`` and a manifest of row counts.  Only
-when all tables are written is the run published, by appending one row to the
-pointer table ``<root>/_published``.  Readers resolve the latest published run
-of a layer, so a failed load leaves the published tables untouched.  Published
-folders are never overwritten in place.
+``<root>/<layer>/runs/<run_id>/<table>``, and a manifest of row counts once all
+tables are written.  A run is published by adding one file to the pointer table
+``<root>/_published``, with a row for each of its layers, so that a run over
+several layers changes all of them at once.  Readers resolve the latest
+published run of a layer, so a failed load leaves the published tables
+untouched.  Published folders are never overwritten in place.
 
 Every table write also appends one row to the audit table ``<root>/_audit``:
 run, layer, table, rows, seconds, status, error and SQL state.
@@ -15,6 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 import time
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -81,10 +83,13 @@ def write_table(df: DataFrame, path: str, name: str) -> TableResult:
         rows = df.sparkSession.read.parquet(path).count()
         return TableResult(name, rows, time.monotonic() - started, "ok")
     except Exception as exc:
-        state = getattr(exc, "getSqlState", lambda: None)()
-        return TableResult(
-            name, 0, time.monotonic() - started, "failed", str(exc), state
-        )
+        return failed_table(name, started, exc)
+
+
+def failed_table(name: str, started: float, exc: Exception) -> TableResult:
+    """The result of a table whose planning or write, begun at ``started``, raised ``exc``."""
+    state = getattr(exc, "getSqlState", lambda: None)()
+    return TableResult(name, 0, time.monotonic() - started, "failed", str(exc), state)
 
 
 def append_audit(
@@ -104,15 +109,28 @@ def read_audit(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/_audit")
 
 
-def publish(
+def write_manifest(
     spark: SparkSession, root: str, layer: str, run_id: str, results: list[TableResult]
 ) -> None:
-    """Record the manifest of a fully written run, then point the layer at it."""
+    """Mark a layer of a run as fully written."""
     manifest = [(r.table_name, r.rows) for r in results]
     spark.createDataFrame(manifest, MANIFEST_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
         f"{run_folder(root, layer, run_id)}/_manifest"
     )
-    pointer = [(layer, run_id, dt.datetime.now())]
+
+
+def is_written(spark: SparkSession, root: str, layer: str, run_id: str) -> bool:
+    """Whether every table of the run's layer has been written."""
+    try:
+        return not manifest(spark, root, layer, run_id).isEmpty()
+    except AnalysisException:
+        return False
+
+
+def publish(spark: SparkSession, root: str, layers: Iterable[str], run_id: str) -> None:
+    """Point all ``layers`` at a written run, in one step."""
+    now = dt.datetime.now()
+    pointer = [(layer, run_id, now) for layer in layers]
     spark.createDataFrame(pointer, POINTER_SCHEMA).coalesce(1).write.mode("append").parquet(
         f"{root.rstrip('/')}/_published"
     )

@@ -8,6 +8,7 @@ afterwards by the quality checks.  Text columns are limited to 50 characters
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 # Longest text the bronze and silver tables accept (VARCHAR(50) in the source DDL).
@@ -113,3 +114,10 @@ GOLD = {
 }
 
 FEED_LINES = _schema("file_name string, line_no bigint, received_at timestamp_ntz, line string")
+
+
+def require_schema(df: DataFrame, schema: T.StructType, name: str) -> None:
+    """Raise an error unless ``df`` has the declared columns and types, in order."""
+    found, declared = ([(f.name, f.dataType.simpleString()) for f in s] for s in (df.schema, schema))
+    if found != declared:
+        raise ValueError(f"{name} has the columns {found}, not {declared}")

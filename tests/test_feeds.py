@@ -215,3 +215,15 @@ def test_ingest_lands_good_and_bad_lines(spark):
     )
     assert landed == ok
     assert spark.read.parquet(f"{root}/quarantine").count() == status.count() - ok
+
+
+@pytest.mark.parametrize(
+    "name", ["feed_ingest_quarantine", "sales_incremental_append", "product_history_merge", "feed_resend_detection"]
+)
+def test_job_resumes_from_its_state(spark, small_dir, tmp_path, name):
+    job = getattr(jobs, name)
+    first = Counter(map(str, job(spark, small_dir, str(tmp_path / "state")).collect()))
+    files = sorted(p for p in (tmp_path / "state").rglob("*.parquet"))
+    again = Counter(map(str, job(spark, small_dir, str(tmp_path / "state")).collect()))
+    assert first == again
+    assert files == sorted(p for p in (tmp_path / "state").rglob("*.parquet"))

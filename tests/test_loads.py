@@ -152,3 +152,45 @@ def test_catalog_tables_of_others_stay(spark, folders):
     for name in ("mine", "ours"):
         for layer in ("bronze", "silver", "gold"):
             spark.sql(f"DROP DATABASE IF EXISTS {name}_{layer} CASCADE")
+
+
+class Stopped(Exception):
+    """Stands for a process that ends between two steps."""
+
+
+def test_stopped_refresh_resumes(spark, folders, monkeypatch):
+    """A run stopped after each layer shows readers nothing until it is complete."""
+    src, root = folders
+    stopped_at = set()
+
+    def stop_once(step):
+        real = getattr(pub, step)
+
+        def run(spark, root, layer, *args):
+            if (step, str(layer)) not in stopped_at:
+                stopped_at.add((step, str(layer)))
+                raise Stopped
+            return real(spark, root, layer, *args)
+
+        monkeypatch.setattr(pub, step, run)
+
+    stop_once("write_manifest")
+    stop_once("publish")
+    for _ in range(4):
+        with pytest.raises(Stopped):
+            loads.warehouse_refresh(spark, src, root, "run1")
+        assert {pub.current_run(spark, root, layer) for layer in pub.LAYERS} == {None}
+    rows = {(r.layer, r.table_name): r.rows for r in loads.warehouse_refresh(spark, src, root, "run1").collect()}
+    assert len(rows) == 15 and rows["silver", "crm_cust_info"] == 3 and rows["gold", "fact_sales"] == 1
+    assert {pub.current_run(spark, root, layer) for layer in pub.LAYERS} == {"run1"}
+    audit = pub.read_audit(spark, root).where("status = 'ok'")
+    assert audit.select("layer", "table_name").distinct().count() == 15
+    history = spark.read.parquet(f"{root}/quality/scorecard_history")
+    assert history.count() == 16
+
+
+def test_planning_error_is_audited(spark, folders):
+    _, root = folders
+    assert {r.status for r in loads.load_silver(spark, root, run_id="none").collect()} == {"failed"}
+    audit = pub.read_audit(spark, root).collect()
+    assert len(audit) == 6 and all("no published bronze run" in r.error for r in audit)

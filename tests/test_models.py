@@ -3,10 +3,12 @@ classifier, and nearest-centroid consistency of the segments."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 import numpy as np
 import pytest
 
-from strata.plans import jobs, silver
+from strata.plans import jobs, models, silver
 from tests.conftest import data_dir, duck
 
 
@@ -62,3 +64,19 @@ def test_segments_are_nearest_centroids(spark, folder):
     centroids = np.stack([points[seg.segment == k].mean(axis=0) for k in range(5)])
     nearest = np.argmin(((points[:, None, :] - centroids[None]) ** 2).sum(-1), axis=1)
     assert (nearest == seg.segment.to_numpy()).mean() > 0.97
+
+
+def test_misdated_order_changes_no_forecast(spark):
+    """Orders made up for the test; one of them is dated far in the future."""
+    day, late = dt.date(2024, 3, 5), dt.date(2060, 1, 1)
+    sales = [("A", day, 2), ("A", dt.date(2024, 4, 5), 4), ("B", day, 1)]
+    schema = "sls_prd_key string, sls_order_dt date, sls_quantity int"
+    products = spark.createDataFrame([("A",), ("B",)], "prd_key string")
+
+    def forecast(rows):
+        df = spark.createDataFrame(rows, schema)
+        return sorted(models.demand_forecast_by_product_month(df, products, dt.date(2025, 1, 1)).collect())
+
+    plain = forecast(sales)
+    assert plain == forecast([*sales, ("B", late, 9)])
+    assert [r.forecast_quantity for r in plain if r.sls_prd_key == "A"] == pytest.approx([6, 8, 10])

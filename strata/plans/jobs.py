@@ -16,7 +16,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.plans import checks, gold, incremental, loads, models, reports, silver
+from strata.plans import baskets, checks, gold, incremental, loads, models, profile, reports, silver
 from strata.sources.storage import materialize, read_source, scratch_path
 from strata.streaming import feeds as streams
 
@@ -277,6 +277,33 @@ def repeated_sales_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.repeated_sales_lines(read_source(spark, data_dir, "crm_sales_details"))
 
 
+def customer_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every change of a customer's number, name, marital status or gender, dated."""
+    return silver.customer_versions(read_source(spark, data_dir, "crm_cust_info"))
+
+
+def product_gross_margin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly gross margin per product at the cost valid on each order date."""
+    s = silver_tables(spark, data_dir)
+    return reports.product_gross_margin(s["crm_sales_details"], s["crm_prd_info"])
+
+
+def product_pairs_in_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of products bought in the same orders, with support and lift."""
+    return baskets.product_pairs_in_orders(_lenient_sales(spark, data_dir))
+
+
+def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten products for each buying customer that they have not bought yet."""
+    s = silver_tables(spark, data_dir)
+    return baskets.product_recommendations(s["crm_sales_details"], s["crm_prd_info"])
+
+
+def raw_feed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How full and how varied every column of the six raw feeds is, and its bounds."""
+    return profile.feed_profile(bronze_tables(spark, data_dir))
+
+
 # -- delivered feeds --------------------------------------------------------
 
 

@@ -675,3 +675,63 @@ REPORTS_SQL["sales_by_category_month_point_in_time"] = """
        AND (p.prd_end_dt IS NULL OR p.prd_end_dt >= d.sls_order_dt)
       LEFT JOIN silver_categories c ON c.id = p.cat_id) t
     GROUP BY 1, 2, 3"""
+
+
+def product_gross_margin(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Yearly revenue, cost and margin per product, at the cost valid on each order date.
+
+    Lines are totalled per product and day before they meet the versions.  Of
+    several versions valid on a day, the one that started last counts, then the
+    dearest.  Lines without a version, quantity or amount are counted as
+    uncosted and left out of the sums.  NULL codes and dates form groups of
+    their own.
+    """
+    known = F.col("sls_quantity").isNotNull() & F.col("sls_sales").isNotNull()
+    per_day = sales.groupBy("sls_prd_key", "sls_order_dt").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(known).alias("known"),
+        F.sum(F.when(known, F.col("sls_sales"))).alias("amount"),
+        F.sum(F.when(known, F.col("sls_quantity"))).alias("quantity"),
+    )
+    versions = products.select(
+        F.col("prd_key").alias("__key"),
+        F.col("prd_start_dt").alias("__start"),
+        F.col("prd_end_dt").alias("__end"),
+        F.col("prd_cost").alias("__cost"),
+    )
+    matched = valid_on(per_day, "sls_prd_key", "sls_order_dt", versions, "__key", "__start", "__end")
+    version = F.when(F.col("__key").isNotNull(), F.struct("__start", "__cost"))
+    costed = matched.groupBy(*per_day.columns).agg(F.max(version)["__cost"].alias("unit_cost"))
+    has_cost = F.col("unit_cost").isNotNull()
+
+    def over_costed(value):
+        return F.coalesce(F.sum(F.when(has_cost, value)), F.lit(0)).cast("long")
+
+    return (
+        costed.groupBy("sls_prd_key", F.year("sls_order_dt").alias("order_year"))
+        .agg(
+            F.sum("lines").alias("lines"),
+            (F.sum("lines") - over_costed(F.col("known"))).alias("uncosted_lines"),
+            over_costed(F.col("amount")).alias("revenue"),
+            over_costed(F.col("quantity") * F.col("unit_cost")).alias("cost"),
+        )
+        .withColumn("margin", F.col("revenue") - F.col("cost"))
+        .withColumn("margin_rate", F.try_divide(F.col("margin").cast("double"), F.col("revenue")))
+    )
+
+
+REPORTS_SQL["product_gross_margin"] = """
+    SELECT sls_prd_key, order_year, count(*) AS lines, count(*) - count(cost) AS uncosted_lines,
+           CAST(coalesce(sum(CASE WHEN cost IS NOT NULL THEN sls_sales END), 0) AS BIGINT) AS revenue,
+           CAST(coalesce(sum(cost), 0) AS BIGINT) AS cost,
+           CAST(revenue - coalesce(sum(cost), 0) AS BIGINT) AS margin,
+           margin::DOUBLE / nullif(revenue, 0) AS margin_rate
+    FROM (
+      SELECT s.sls_prd_key, CAST(year(s.sls_order_dt) AS INTEGER) AS order_year, s.sls_sales,
+             CASE WHEN s.sls_sales IS NOT NULL THEN s.sls_quantity::BIGINT * (
+               SELECT p.prd_cost FROM silver_products p
+               WHERE p.prd_key = s.sls_prd_key AND p.prd_start_dt <= s.sls_order_dt
+                 AND (p.prd_end_dt IS NULL OR p.prd_end_dt >= s.sls_order_dt)
+               ORDER BY p.prd_start_dt DESC, p.prd_cost DESC LIMIT 1) END AS cost
+      FROM silver_sales s) t
+    GROUP BY 1, 2"""

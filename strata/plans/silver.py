@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions import (
@@ -51,12 +51,20 @@ def silver_customers(raw: DataFrame, loaded_at: dt.datetime) -> DataFrame:
     an undated row counts as newer than any dated one; ties fall to the raw
     key, names and codes in ascending order, NULLs last.
     """
-    order = [F.col("cst_create_date").desc_nulls_first()] + [
-        F.col(c).asc_nulls_last()
-        for c in ("cst_key", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr")
-    ]
+    order = [F.col("cst_create_date").desc_nulls_first(), *_customer_ties()]
     newest = latest(require_keys(raw, ["cst_id"]), ["cst_id"], order)
-    return newest.select(
+    return newest.select(*_customer_columns(), stamp(loaded_at))
+
+
+def _customer_ties() -> list:
+    """The order that decides between customer rows of one date."""
+    attributes = ("cst_key", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr")
+    return [F.col(c).asc_nulls_last() for c in attributes]
+
+
+def _customer_columns() -> list:
+    """The cleaned customer columns."""
+    return [
         F.col("cst_id").cast("long").alias("cst_id"),
         trim_spaces("cst_key").alias("cst_key"),
         trim_spaces("cst_firstname").alias("cst_firstname"),
@@ -64,7 +72,36 @@ def silver_customers(raw: DataFrame, loaded_at: dt.datetime) -> DataFrame:
         decode("cst_marital_status", MARITAL_STATUS).alias("cst_marital_status"),
         decode("cst_gndr", CRM_GENDER).alias("cst_gndr"),
         F.col("cst_create_date"),
-        stamp(loaded_at),
+    ]
+
+
+def customer_versions(raw: DataFrame) -> DataFrame:
+    """Every change of a customer's number, name, marital status or gender, dated.
+
+    Of a customer's rows of one date, the one that :func:`silver_customers`
+    would choose counts; undated rows are later than all dated ones.  A row that
+    repeats the cleaned values before it adds no version.  Versions are numbered
+    from 1 and end the day before the next begins; the end is open (NULL) for
+    the last one and before an undated one.  The last is the current one and
+    equals the customer's silver row.  Rows without an id are dropped.
+    """
+    per_date = latest(require_keys(raw, ["cst_id"]), ["cst_id", "cst_create_date"], _customer_ties())
+    cleaned = per_date.select(*_customer_columns())
+    # A customer has at most one row per calendar day here, however many arrived.
+    in_order = Window.partitionBy("cst_id").orderBy(F.col("cst_create_date").asc_nulls_last())
+    values = ["cst_key", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr"]
+    before = F.lag(F.struct(*values)).over(in_order)
+    changes = cleaned.withColumn("__new", ~F.struct(*values).eqNullSafe(before)).where("__new")
+    following = F.lead("cst_create_date").over(in_order)
+    version = F.row_number().over(in_order)
+    is_last = F.lead(F.lit(True)).over(in_order).isNull()
+    return changes.select(
+        "cst_id",
+        version.alias("version"),
+        *values,
+        F.col("cst_create_date").alias("valid_from"),
+        F.date_sub(following, 1).alias("valid_to"),
+        is_last.alias("is_current"),
     )
 
 
@@ -268,3 +305,34 @@ silver_demographics AS ({SILVER_DEMOGRAPHICS_SQL}),
 silver_locations AS ({SILVER_LOCATIONS_SQL}),
 silver_categories AS ({SILVER_CATEGORIES_SQL})
 """
+
+CUSTOMER_VERSIONS_SQL = """
+WITH chosen AS (
+  SELECT cst_id, trim(cst_key, ' ') AS cst_key, trim(cst_firstname, ' ') AS cst_firstname,
+         trim(cst_lastname, ' ') AS cst_lastname,
+         CASE trim(cst_marital_status, ' ') WHEN 'S' THEN 'Single' WHEN 'M' THEN 'Married'
+              ELSE 'n/a' END AS cst_marital_status,
+         CASE trim(cst_gndr, ' ') WHEN 'F' THEN 'Female' WHEN 'M' THEN 'Male'
+              ELSE 'n/a' END AS cst_gndr,
+         cst_create_date AS valid_from
+  FROM crm_cust_info WHERE cst_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY cst_id, cst_create_date
+    ORDER BY crm_cust_info.cst_key ASC NULLS LAST, crm_cust_info.cst_firstname ASC NULLS LAST,
+             crm_cust_info.cst_lastname ASC NULLS LAST,
+             crm_cust_info.cst_marital_status ASC NULLS LAST,
+             crm_cust_info.cst_gndr ASC NULLS LAST) = 1),
+compared AS (
+  SELECT *, row_number() OVER w = 1
+         OR lag(cst_key) OVER w IS DISTINCT FROM cst_key
+         OR lag(cst_firstname) OVER w IS DISTINCT FROM cst_firstname
+         OR lag(cst_lastname) OVER w IS DISTINCT FROM cst_lastname
+         OR lag(cst_marital_status) OVER w <> cst_marital_status
+         OR lag(cst_gndr) OVER w <> cst_gndr AS is_new
+  FROM chosen WINDOW w AS (PARTITION BY cst_id ORDER BY valid_from ASC NULLS LAST))
+SELECT cst_id, CAST(row_number() OVER w AS INTEGER) AS version, cst_key, cst_firstname,
+       cst_lastname, cst_marital_status, cst_gndr, valid_from,
+       CAST(lead(valid_from) OVER w - INTERVAL 1 DAY AS DATE) AS valid_to,
+       row_number() OVER w = count(*) OVER (PARTITION BY cst_id) AS is_current
+FROM compared WHERE is_new
+WINDOW w AS (PARTITION BY cst_id ORDER BY valid_from ASC NULLS LAST)
+"""

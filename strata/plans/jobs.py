@@ -16,7 +16,19 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.plans import baskets, checks, gold, incremental, loads, models, profile, reports, silver
+from strata.plans import (
+    baskets,
+    checks,
+    deliveries,
+    gold,
+    incremental,
+    loads,
+    models,
+    profile,
+    reports,
+    setup,
+    silver,
+)
 from strata.sources.storage import materialize, read_source, scratch_path
 from strata.streaming import feeds as streams
 
@@ -353,6 +365,18 @@ def product_history_merge(
     )
 
 
+def star_incremental_refresh(
+    spark: SparkSession, data_dir: str, state: str | None = None
+) -> DataFrame:
+    """Silver and gold after everything delivered since the full load: rows
+    before and after, added and removed, per table.  ``state`` is the warehouse."""
+    lines = read_source(spark, data_dir, "feed_lines").unionByName(
+        read_source(spark, data_dir, "demographics_feed_lines")
+    )
+    root = state or scratch_path(spark, "star")
+    return deliveries.refresh_star(spark, root, bronze_tables(spark, data_dir), lines)
+
+
 # -- layer loads ------------------------------------------------------------
 
 
@@ -363,6 +387,14 @@ def load_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.load_silver(spark, root, bronze_tables(spark, data_dir), strict=False)
 
 
+def warehouse_schema(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
+    """Create the typed tables and gold views of a warehouse (``state`` or a new
+    one), and report per column how much of the folder's data would not fit."""
+    setup.create_warehouse(spark, state or scratch_path(spark, "warehouse"))
+    tables = {"bronze": bronze_tables(spark, data_dir), "silver": silver_tables(spark, data_dir)}
+    return setup.schema_report(tables)
+
+
 # -- streams ----------------------------------------------------------------
 
 

@@ -23,7 +23,7 @@ from pyspark.sql.utils import AnalysisException
 from strata.plans import checks, gold, silver
 from strata.sources import publish as pub
 from strata.sources.csv_feeds import read_feed
-from strata.sources.schemas import BRONZE, FEED_FILES, GOLD, SILVER, require_schema
+from strata.sources.schemas import BRONZE, FEED_FILES, GOLD, SILVER, limit_text, require_schema
 
 BRONZE_TABLES = tuple(BRONZE)
 DIMENSIONS = ("dim_customers", "dim_products")
@@ -120,18 +120,23 @@ def load_silver(
     loaded_at: dt.datetime | None = None,
     strict: bool = True,
     publish: bool = True,
+    build: Callable[..., dict[str, DataFrame]] = silver.build_silver,
+    max_text: int | None = None,
 ) -> DataFrame:
     """Rebuild the six silver tables from bronze with one load timestamp.
 
     ``bronze`` defaults to the current published bronze run.  In strict mode
-    an impossible sales date or a zero divisor fails the whole load.
+    an impossible sales date or a zero divisor fails the whole load, and so does
+    text of more than ``max_text`` characters where that is given.  ``build``
+    makes the silver tables from the bronze ones.
     """
     run_id = run_id or new_run_id()
     loaded_at = loaded_at or dt.datetime.now().replace(microsecond=0)
 
     def plan() -> dict[str, DataFrame]:
         source = bronze or pub.read_layer(spark, root, "bronze", BRONZE_TABLES)
-        return silver.build_silver(source, loaded_at, as_of=as_of, strict=strict)
+        tables = build(source, loaded_at, as_of=as_of, strict=strict)
+        return {n: limit_text(t, max_text) for n, t in tables.items()} if max_text else tables
 
     results = _write_tables(root, "silver", run_id, BRONZE_TABLES, plan)
     return _finish_layer(spark, root, "silver", run_id, BRONZE_TABLES, results, publish)

@@ -184,8 +184,8 @@ def register_layer(
     """Point the catalog tables ``<catalog>_<layer>.<table>`` at a published run.
 
     A table of that name that does not lie under ``root`` belongs to someone
-    else and is an error; no table is ever dropped.  Repeating the call
-    changes nothing.
+    else and is an error; no table is ever dropped.  A view stays as it
+    is, since it follows the tables it reads.  Repeating the call changes nothing.
     """
     database = f"{catalog}_{layer}"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
@@ -194,6 +194,8 @@ def register_layer(
         if not spark.catalog.tableExists(name):
             spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
             continue
+        if spark.catalog.getTable(name).tableType == "VIEW":
+            continue
         described = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first()
         current = described.data_type.removeprefix("file:") if described else ""
         if not current.startswith(f"{root.rstrip('/')}/".removeprefix("file:")):

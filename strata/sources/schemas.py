@@ -9,6 +9,7 @@ afterwards by the quality checks.  Text columns are limited to 50 characters
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Longest text the bronze and silver tables accept (VARCHAR(50) in the source DDL).
@@ -69,6 +70,7 @@ DELIVERED_FEEDS = {
     "source_crm/sales_details": "crm_sales_details",
     "source_crm/cust_info": "crm_cust_info",
     "source_crm/prd_info": "crm_prd_info",
+    "source_erp/CUST_AZ12": "erp_cust_az12",
     "source_erp/LOC_A101": "erp_loc_a101",
     "source_erp/PX_CAT_G1V2": "erp_px_cat_g1v2",
 }
@@ -121,3 +123,14 @@ def require_schema(df: DataFrame, schema: T.StructType, name: str) -> None:
     found, declared = ([(f.name, f.dataType.simpleString()) for f in s] for s in (df.schema, schema))
     if found != declared:
         raise ValueError(f"{name} has the columns {found}, not {declared}")
+
+
+def limit_text(df: DataFrame, limit: int = TEXT_LIMIT) -> DataFrame:
+    """``df``, but reading it fails on any text of more than ``limit`` characters."""
+
+    def checked(name: str):
+        value = F.col(name)
+        message = F.concat(F.lit(f"{name} exceeds {limit} characters: "), value)
+        return F.when(F.length(value) > limit, F.raise_error(message)).otherwise(value).alias(name)
+
+    return df.select(*[checked(f.name) if isinstance(f.dataType, T.StringType) else f.name for f in df.schema])

@@ -6,6 +6,8 @@ mean and the covariance of its statistics.  A class covariance is shrunk
 towards the pooled variances, which keeps it invertible when a class is small
 or a statistic constant.  A document's score compares the two log-densities,
 which come from the Mahalanobis distances under each class's Cholesky factor.
+The level where the classes part is the one with the fewest errors among the
+labelled documents, since short texts stray further than a normal density allows.
 """
 
 from __future__ import annotations
@@ -22,6 +24,8 @@ from pyspark.sql import functions as F
 from strata.sources.storage import materialize, read_source
 
 SHRINKAGE = 0.1
+# Steps in which the level between the classes is sought, and how far from even odds.
+LEVEL_STEP, LEVEL_REACH = 0.25, 30
 STATISTICS = (
     "log_bytes",
     "upper_share",
@@ -92,6 +96,7 @@ class Discriminant:
     """Two normal densities with shrunk covariances and their Cholesky factors."""
 
     def __init__(self, counts, means, covariances, shrinkage: float = SHRINKAGE):
+        self.level = 0.0
         total = sum(counts)
         pooled = sum(n * np.diag(c) for n, c in zip(counts, covariances, strict=True)) / total
         pooled = np.diag(pooled + 1e-6)
@@ -102,27 +107,33 @@ class Discriminant:
             self.classes.append((mean, np.linalg.inv(factor), constant))
 
     def score(self, x: np.ndarray) -> np.ndarray:
-        """Between 0 and 1: over a half where the second class is likelier."""
+        """Between 0 and 1: over a half where the second class is likelier.
+
+        ``level`` is the log-odds at which neither is.
+        """
         bad, good = (
             constant - 0.5 * (((x - mean) @ inverse.T) ** 2).sum(axis=1)
             for mean, inverse, constant in self.classes
         )
         # The mean over the statistics, which keeps far documents apart in a double.
-        return 1 / (1 + np.exp(np.clip((bad - good) / x.shape[1], -700, 700)))
+        return 1 / (1 + np.exp(np.clip((bad - good) / x.shape[1] + self.level, -700, 700)))
 
 
 def fit(measured: DataFrame, labels: DataFrame) -> Discriminant | None:
     """Fit on all labelled rows; ``labels`` has ``id`` and ``label`` (0 or 1).
 
-    Class sizes, sums and products are summed by Spark.  Without at least two
-    rows of either class there is no model.
+    Class sizes, sums and products are summed by Spark, and so are the scores
+    that settle the level between the classes.  Without at least two rows of
+    either class there is no model.
     """
+    known = materialize(
+        measured.join(labels.where("label in (0, 1)"), "id").select("label", "x"), "quality-labelled"
+    )
     d = len(STATISTICS)
     x = [F.col("x")[i] for i in range(d)]
     sums = [F.sum(x[i]) for i in range(d)] + [F.sum(x[i] * x[j]) for i in range(d) for j in range(i, d)]
     rows = (
-        measured.join(labels.where("label in (0, 1)"), "id")
-        .groupBy("label")
+        known.groupBy("label")
         .agg(F.count("*").alias("n"), F.array(*sums).alias("sums"))
         .orderBy("label")
         .collect()
@@ -137,7 +148,29 @@ def fit(measured: DataFrame, labels: DataFrame) -> Discriminant | None:
         square += np.triu(square, 1).T
         means.append(values[:d])
         covariances.append(square - np.outer(values[:d], values[:d]))
-    return Discriminant([r.n for r in rows], means, covariances)
+    model = Discriminant([r.n for r in rows], means, covariances)
+    # Here a row goes by its label, not by its id.
+    scored = with_scores(known.select(F.col("label").cast("long").alias("id"), "x"), model)
+    odds = F.coalesce(F.try_divide("score", 1 - F.col("score")), F.lit(float("inf")))
+    step = F.least(F.greatest(F.log(F.greatest(odds, F.lit(1e-300))), F.lit(-LEVEL_REACH)), F.lit(LEVEL_REACH))
+    steps = scored.groupBy(F.floor(step / LEVEL_STEP).alias("step")).agg(
+        F.count_if(F.col("id") == 0).alias("bad"), F.count_if(F.col("id") == 1).alias("good")
+    )
+    model.level = LEVEL_STEP * best_step({r.step: (r.bad, r.good) for r in steps.collect()})
+    return model
+
+
+def best_step(counts: dict[int, tuple[int, int]]) -> float:
+    """The step that parts bad from good rows with the fewest errors, or the middle of several.
+
+    ``counts`` has the numbers of bad and good rows by step; those at a step and
+    above it count as good.
+    """
+    steps = np.arange(min(counts), max(counts) + 2)
+    bad, good = np.array([counts.get(int(s), (0, 0)) for s in steps]).T
+    errors = np.cumsum(good) - good + bad[::-1].cumsum()[::-1]
+    best = steps[errors == errors.min()]
+    return float(best[0] + best[-1]) / 2
 
 
 def with_scores(measured: DataFrame, model: Discriminant | None) -> DataFrame:

@@ -138,6 +138,12 @@ def test_quality_on_held_out_documents(spark):
     assert {r.score for r in none} == {0.5}
 
 
+def test_level_with_the_fewest_errors():
+    assert quality.best_step({-4: (5, 0), 2: (0, 9)}) == -0.5
+    assert quality.best_step({-4: (5, 0), -3: (0, 2), 0: (1, 0), 2: (0, 9)}) == -3
+    assert quality.best_step({0: (3, 2)}) == 1
+
+
 def test_secrets(spark):
     # Made-up credentials, written for this test.
     key = "AKIA" + "ABCDEFGH12345678"

@@ -4,7 +4,8 @@ Passwords in assignments, access keys and long hex strings have patterns of
 their own.  Other secrets are just random characters.  Two Markov models, one
 of random strings and one of ordinary identifiers, give each long token the
 log-likelihood ratio of its character pairs; tokens that the first model
-explains better are reported too.
+explains better are reported too.  Both learn from fixed samples, not from the
+texts that are searched.
 
 Everything is made of Spark SQL functions.  Positions count code points: what
 ``split`` leaves between the matches gives their distances.
@@ -17,6 +18,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.llm.identifiers import ordinary_identifiers, random_keys
 from strata.sources.storage import materialize, read_source
 
 _VALUE = "[A-Za-z0-9+/_.=-]"
@@ -67,12 +69,12 @@ def spans(text: Column, pattern: str) -> Column:
     return F.when(text.rlike(pattern), walk).otherwise(F.array().cast(_SPAN))
 
 
-def transitions(samples: DataFrame) -> list[float] | None:
+def transitions(samples: DataFrame) -> list[float]:
     """The log-likelihood ratio of each pair of ASCII characters, random over ordinary.
 
     ``samples`` has ``text`` and ``random`` (true or false).  Pairs are counted
     by Spark; at most 2 * 128 * 128 counts are collected.  Every pair counts
-    once more than it occurs.  Without samples of both kinds there is no model.
+    once more than it occurs.
     """
     at = F.explode(F.sequence(F.lit(1), F.length("text") - 1))
     pair = [F.ascii(F.substr("text", F.col("i") + k, F.lit(1))) for k in (0, 1)]
@@ -86,8 +88,6 @@ def transitions(samples: DataFrame) -> list[float] | None:
     table = {True: [1.0] * 16384, False: [1.0] * 16384}
     for r in counts:
         table[r.random][r.pair] += r.n
-    if len({r.random for r in counts}) < 2:
-        return None
     after = {k: [sum(v[a : a + 128]) for a in range(0, 16384, 128)] for k, v in table.items()}
     return [
         math.log(table[True][p] / after[True][p // 128])
@@ -131,9 +131,9 @@ def find_secrets(
     Secrets are sorted by start and then by kind in the order of ``KINDS``;
     ``end`` is exclusive.  Tokens of 16 or more characters with a mean
     log-likelihood ratio over ``threshold`` are of kind ``random``, unless they
-    overlap another secret, are plain numbers or look like ordinary identifiers.  The models learn from the secrets that the
-    patterns find in ``docs`` and from its long ordinary identifiers.  NULL and
-    empty texts hold nothing; repeated rows and NULL ids are judged like others.
+    overlap another secret, are plain numbers or look like ordinary identifiers.
+    NULL and empty texts hold nothing; repeated rows and NULL ids are judged
+    like others.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     found = {kind: spans(text, pattern) for kind, pattern in KINDS.items()}
@@ -149,26 +149,15 @@ def find_secrets(
         ),
         "secret-spans",
     )
-    named = rows.select(F.explode("named.text").alias("text")).select(
-        F.lit(True).alias("random"),
-        F.regexp_replace("text", "(?i)^(password|passwd|secret|token|api_?key)[^A-Za-z0-9]*", "").alias("text"),
+    samples = [(key, True) for key in random_keys()] + [(name, False) for name in ordinary_identifiers()]
+    table = transitions(docs.sparkSession.createDataFrame(samples, "text string, random boolean"))
+    extra = F.filter(
+        "tokens",
+        lambda t: ~F.exists("named", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"]))
+        & ~t["text"].rlike(NUMBER_OR_WORD)
+        & (randomness(t["text"], table) > threshold),
     )
-    plain = rows.select(F.lit(False).alias("random"), F.explode("tokens.text").alias("text"))
-    table = transitions(
-        named.where(~F.col("text").rlike(r"[^\x00-\x7F]")).unionAll(plain.where(F.col("text").rlike(ORDINARY)))
-    )
-    every = F.col("named")
-    if table:
-        extra = F.filter(
-            "tokens",
-            lambda t: ~F.exists("named", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"]))
-            & ~t["text"].rlike(NUMBER_OR_WORD)
-            & (randomness(t["text"], table) > threshold),
-        )
-        every = F.concat(
-            every,
-            _named(extra, RANDOM),
-        )
+    every = F.concat("named", _named(extra, RANDOM))
     return rows.select(
         "id",
         F.transform(

@@ -173,6 +173,23 @@ def test_random_strings_are_told_from_identifiers(spark):
     assert min(scores[:50]) > max(scores[50:])
 
 
+def _share_found(spark, tokens):
+    """The share of tokens that are found as random strings, each in a text of its own."""
+    frame = spark.createDataFrame([(i, f"see {t} there") for i, t in enumerate(tokens)], "doc_id long, text string")
+    rows = secret_scan.find_secrets(frame).collect()
+    return np.mean([[s.text for s in r.secrets if s.kind == "random"] == [tokens[r.id]] for r in rows])
+
+
+def test_random_keys_are_found_without_any_named_secret(spark):
+    # Made-up keys, drawn for this test.
+    rng = np.random.default_rng(11)
+    upper, lower, digits = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz", "0123456789"
+    for alphabet, length in ((upper + lower + digits, 24), (upper + lower + digits + "+/", 40), (upper + digits, 24)):
+        assert _share_found(spark, ["".join(rng.choice(list(alphabet), length)) for _ in range(200)]) > 0.95
+    names = ["get_customer_address", "wp-content/uploads/2014/05", "OrderHistoryTable2", "x" * 20, "MAX_RETRY_INTERVAL"]
+    assert _share_found(spark, names) == 0
+
+
 def test_url_rules_and_aliases(spark):
     link = '<link rel="canonical" href="http://bad.net/x">'
     pages = [

@@ -29,10 +29,9 @@ ASSIGN_VALUE_LENGTH = 8
 # The patterns of each kind, in the order of kinds at the same start.  Runs
 # of one class are taken whole, so a least length finds the same as a filter.
 KINDS = {"assign": ASSIGN, "access": "AKIA[A-Z0-9]{12,}", "hex": "[0-9a-f]{32,}"}
-# Tokens that the models judge, and what an ordinary identifier looks like.
+# Tokens that the models judge, unless they are plain numbers.
 TOKEN = "[A-Za-z0-9+/_-]{16,}"
-ORDINARY = "^[A-Za-z]?[a-z]+([A-Z_-][a-z]+)*$"
-NUMBER_OR_WORD = f"^[0-9+/_-]*$|{ORDINARY}"
+NUMBER = "^[0-9+/_-]*$"
 RANDOM = "random"
 _SPAN = "array<struct<start: long, end: long, text: string>>"
 
@@ -131,9 +130,8 @@ def find_secrets(
     Secrets are sorted by start and then by kind in the order of ``KINDS``;
     ``end`` is exclusive.  Tokens of 16 or more characters with a mean
     log-likelihood ratio over ``threshold`` are of kind ``random``, unless they
-    overlap another secret, are plain numbers or look like ordinary identifiers.
-    NULL and empty texts hold nothing; repeated rows and NULL ids are judged
-    like others.
+    overlap another secret or are plain numbers.  NULL and empty texts hold
+    nothing; repeated rows and NULL ids are judged like others.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     found = {kind: spans(text, pattern) for kind, pattern in KINDS.items()}
@@ -154,7 +152,7 @@ def find_secrets(
     extra = F.filter(
         "tokens",
         lambda t: ~F.exists("named", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"]))
-        & ~t["text"].rlike(NUMBER_OR_WORD)
+        & ~t["text"].rlike(NUMBER)
         & (randomness(t["text"], table) > threshold),
     )
     every = F.concat("named", _named(extra, RANDOM))

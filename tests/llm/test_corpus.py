@@ -190,6 +190,15 @@ def test_random_keys_are_found_without_any_named_secret(spark):
     assert _share_found(spark, names) == 0
 
 
+def test_lower_case_keys_are_told_from_long_words(spark):
+    # Made-up passwords of lower-case letters alone, drawn for this test.
+    rng = np.random.default_rng(12)
+    keys = ["".join(rng.choice(list("abcdefghijklmnopqrstuvwxyz"), 16)) for _ in range(300)]
+    assert _share_found(spark, keys) > 0.85
+    words = ["Geschwindigkeitsbegrenzung", "internationalisation", "responsabilidades", "anticonstitutionnellement"]
+    assert _share_found(spark, words) == 0
+
+
 def test_url_rules_and_aliases(spark):
     link = '<link rel="canonical" href="http://bad.net/x">'
     pages = [

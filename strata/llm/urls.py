@@ -27,6 +27,8 @@ RULES = [
 ]
 _URL = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 _LINK = r"(?is)<link\b[^>]*\brel\s*=\s*[\"']?canonical\b[^>]*>"
+_BASE = r"(?is)<base\b[^>]*\bhref\s*=\s*[\"']?([^\"'\s>]+)"
+_ABSOLUTE = "^[A-Za-z][A-Za-z0-9+.-]*:"
 _REFRESH = r"(?is)<meta\b[^>]*\bhttp-equiv\s*=\s*[\"']?refresh\b[^>]*>"
 
 
@@ -42,6 +44,38 @@ def path(url: Column) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), _URL, 2)
 
 
+def without_dots(url: Column) -> Column:
+    """The address with the segments ``.`` and ``..`` of its path carried out."""
+    site = F.regexp_extract(url, r"(?s)^.*?://[^/?#]*", 0)
+    # A dot segment at the end names a folder.
+    parts = F.split(F.regexp_replace(path(url), r"/\.\.?$", "$0/"), "/")
+    kept = F.aggregate(
+        parts,
+        F.array().cast("array<string>"),
+        lambda done, part: F.when(part == ".", done)
+        .when(part == "..", F.slice(done, F.lit(1), F.greatest(F.size(done) - 1, F.lit(1))))
+        .otherwise(F.concat(done, F.array(part))),
+    )
+    rest = F.regexp_extract(url, r"(?s)^.*?://[^?#]*(.*)$", 1)
+    return F.when(path(url).contains("/."), F.concat(site, F.array_join(kept, "/"), rest)).otherwise(url)
+
+
+def resolved(target: Column, base: Column) -> Column:
+    """The address that a link ``target`` names on a page at ``base``."""
+    base = F.coalesce(base, F.lit(""))
+    site = F.regexp_extract(base, r"(?s)^.*?://[^/?#]*", 0)
+    scheme = F.regexp_extract(base, r"(?s)^(.*?:)//", 1)
+    page = F.when(path(base) == "", "/").otherwise(path(base))
+    return without_dots(
+        F.when(target.rlike(_ABSOLUTE), target)
+        .when(target.startswith("//"), F.concat(F.when(scheme == "", "https:").otherwise(scheme), target))
+        .when(target.startswith("/"), F.concat(site, target))
+        .when(target.startswith("?"), F.concat(site, page, target))
+        .when(target.startswith("#"), base)
+        .otherwise(F.concat(site, F.regexp_extract(page, "(?s)^.*/", 0), target))
+    )
+
+
 def _targets(html: Column, url: Column) -> Column:
     """Absolute addresses of the page's canonical link and immediate redirect."""
     canonical = F.regexp_extract(
@@ -50,14 +84,14 @@ def _targets(html: Column, url: Column) -> Column:
     redirect = F.regexp_extract(
         F.regexp_extract(html, _REFRESH, 0), r"(?is)\burl\s*=\s*[\"']?([^\"'\s>]+)", 1
     )
-    site = F.regexp_extract(F.coalesce(url, F.lit("")), r"(?s)^(.*?://[^/?#]*)", 1)
-    full = F.transform(
-        F.array(canonical, redirect),
-        lambda u: F.when(u.startswith("//"), F.concat(F.lit("https:"), u))
-        .when(u.startswith("/"), F.concat(site, u))
-        .otherwise(u),
+    found = F.filter(F.array(canonical, redirect), lambda u: u != "")
+    # A page can name another address that its relative links start from.
+    named = F.regexp_extract(html, _BASE, 1)
+    base = F.when(named == "", url).otherwise(resolved(named, url))
+    full = F.flatten(
+        F.transform(F.array(base), lambda b: F.transform(found, lambda u: resolved(u, b)))
     )
-    return F.filter(full, lambda u: u.contains("://"))
+    return F.filter(full, lambda u: u.rlike(_ABSOLUTE + "//"))
 
 
 def _decided(urls: DataFrame, rules: DataFrame) -> DataFrame:
@@ -119,7 +153,7 @@ def filter_urls(
     judged = rows.join(own, "row", "left")
     if not links.isEmpty():
         # Only addresses that some page points to can join pages.
-        named = rows.select("row", F.col("url").alias("key")).join(
+        named = rows.select("row", without_dots(F.col("url")).alias("key")).join(
             links.select("key").distinct(), "key", "left_semi"
         )
         edges = named.select("row", "key").unionAll(links).withColumnRenamed("row", "id")

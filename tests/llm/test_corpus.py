@@ -224,6 +224,38 @@ def test_url_rules_and_aliases(spark):
     assert got[10] == ("good.com", "/1", None, "allow")  # an explicit allow comes before a block
 
 
+def test_relative_links_are_aliases(spark):
+    page = "http://example.com/a/b/page.html?q=1#top"
+    cases = {
+        "de/index.html": "http://example.com/a/b/de/index.html",
+        "../x": "http://example.com/a/x",
+        "../../../x/./y/..": "http://example.com/x/",
+        "?p=2": "http://example.com/a/b/page.html?p=2",
+        "/de/": "http://example.com/de/",
+        "//other.com/../x?u=/../y": "http://other.com/x?u=/../y",
+        "go?to=http://other.com/": "http://example.com/a/b/go?to=http://other.com/",
+        "https://other.com/1": "https://other.com/1",
+    }
+    frame = spark.createDataFrame([(page, k, v) for k, v in cases.items()], "page string, target string, full string")
+    full = urls.resolved(urls.F.col("target"), urls.F.col("page"))
+    assert [r[0] for r in frame.select(full).collect()] == list(cases.values())
+
+    refresh = '<meta http-equiv="refresh" content="0; url={}">'
+    pages = [
+        (1, "http://example.com", refresh.format("de/index.html")),
+        (2, "http://plain.com/a/1", refresh.format("../b/2")),
+        (3, "http://plain.com/b/2", refresh.format("?p=2")),
+        (4, "http://plain.com/b/2?p=2", '<link rel="canonical" href="http://example.com/de/4">'),
+        (5, "http://plain.com/a/5", '<base href="http://example.com/de/">' + refresh.format("5")),
+        (6, "http://plain.com/a/6", refresh.format("7")),
+        (7, None, refresh.format("de/7")),
+    ]
+    frame = spark.createDataFrame(pages, "page_id long, url string, html string")
+    rules = spark.createDataFrame(urls.RULES, "verdict string, host string, path string")
+    got = {r.id: r.verdict for r in urls.filter_urls(frame, rules).collect()}
+    assert [k for k, verdict in sorted(got.items()) if verdict == "block"] == [1, 2, 3, 4, 5]
+
+
 def test_archives_round_trip(spark, tmp_path):
     tricky = "\r\n\r\nWARC/1.1\r\nWARC-Type: response\r\n\r\n" * 40
     pages = [(1, "http://a/1", tricky), (2, "http://a/2", tricky), (3, None, None), (4, "http://a/\r\n4", "ü")]

@@ -48,7 +48,6 @@ class WordTokenizer:
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {}
         if self._encode("a b") != self._encode("a") + self._encode("b"):
             raise ValueError("packing needs a tokenizer that drops white space")

@@ -29,6 +29,8 @@ TEXTS = [
     " ".join(f"other{i}" for i in range(3000)),
     "one two three",
     BASE,
+    "one<|endoftext|>two <|endoftext|> three",
+    "<|startoftext|>one <|startoftext|>\n<|endoftext|><|startoftext|> two",
 ]
 
 

@@ -238,12 +238,22 @@ def _sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def fit_trees(pages: DataFrame, html_col: str = "html") -> BoostedTrees | None:
-    """Fit on at most ``SAMPLE_PAGES`` pages, picked by a hash of their html; None without nodes."""
+    """Fit on at most ``SAMPLE_PAGES`` different pages, picked by a hash of their html.
+
+    None without nodes.
+    """
+    texts = pages.select(F.col(html_col).alias("text"), F.xxhash64(html_col).alias("hash")).where(
+        "text is not null"
+    )
+    # Only hashes are compared across all pages; then one page of each is read.
+    picked = texts.select("hash").distinct().orderBy("hash").limit(SAMPLE_PAGES)
     sample = (
-        pages.select(F.col(html_col).alias("text"))
-        .where("text is not null")
-        .orderBy(F.xxhash64("text"))
+        texts.join(F.broadcast(picked), "hash", "left_semi")
+        .groupBy("hash")
+        .agg(F.min("text").alias("text"))
+        .orderBy("hash")
         .limit(SAMPLE_PAGES)
+        .select("text")
     )
     rows = sample.mapInArrow(_sampled, "x array<double>").limit(SAMPLE_NODES).collect()
     if not rows:

@@ -289,6 +289,14 @@ def test_main_text(spark):
     assert all(t.startswith("Head") and "Foot" not in t for k, t in got.items() if k < 60)
 
 
+def test_copies_do_not_crowd_out_other_pages(spark, monkeypatch):
+    monkeypatch.setattr(html_text, "SAMPLE_PAGES", 20)
+    once = [(PAGE.replace("<p>Second", "<p>More" * i + "<p>Second").format(i),) for i in range(20)]
+    a, b = (html_text.fit_trees(spark.createDataFrame(rows, "html string")) for rows in (once, once * 20))
+    assert a.base == b.base and len(a.trees) == len(b.trees)
+    assert all(np.array_equal(x, y) for s, t in zip(a.trees, b.trees, strict=True) for x, y in zip(s, t, strict=True))
+
+
 def _cheapest(roles):
     """Try every way to name the turns."""
     ways = {chat.START: 0.0}

@@ -20,67 +20,22 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from functools import cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
+from strata.llm.token_ids import word_tokenizer
 from strata.llm.words import text_shards
 from strata.sources.storage import read_source
 
 WINDOW = 4096
 UNITS = 512
 ROUNDS = 3
-# Tokens packed at a time, and words whose ids a task keeps.
+# Tokens packed at a time.
 BATCH_TOKENS = 1 << 22
-KNOWN_WORDS = 400_000
-
-
-class WordTokenizer:
-    """Ids of whole texts from a tokenizer that drops white space, word by word.
-
-    Such a tokenizer treats the text between two spaces alike wherever it
-    stands, so each distinct word is tokenized once and remembered.
-    """
-
-    def __init__(self, definition: str):
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.known: dict[str, bytes] = {}
-        if self._encode("a b") != self._encode("a") + self._encode("b"):
-            raise ValueError("packing needs a tokenizer that drops white space")
-
-    def _encode(self, text: str) -> list[int]:
-        return self.tokenizer.encode(text, add_special_tokens=False).ids
-
-    def _learn(self, words: list[str]) -> None:
-        # Many words in one text cost less than each on its own; where a token
-        # starts tells which word it belongs to.
-        for k in range(0, len(words), 200):
-            group = words[k : k + 200]
-            got = self.tokenizer.encode(" ".join(group), add_special_tokens=False)
-            starts = np.fromiter((start for start, _ in got.offsets), np.int64, len(got.ids))
-            begins = np.cumsum([0, *(len(w) + 1 for w in group)])
-            ends = (4 * np.searchsorted(starts, begins)).tolist()
-            raw = np.array(got.ids, "<u4").tobytes()
-            self.known |= {w: raw[a:b] for w, a, b in zip(group, ends, ends[1:], strict=False)}
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian 32-bit numbers."""
-        words = [text.replace("\n", " ").split(" ") for text in texts]
-        new = set().union(*words).difference(self.known)
-        if len(self.known) + len(new) > KNOWN_WORDS:
-            self.known.clear()
-            new = set().union(*words)
-        self._learn(list(new))
-        return [b"".join(map(self.known.__getitem__, w)) for w in words]
-
-
-@cache
-def _tokenizer(definition: str) -> WordTokenizer:
-    return WordTokenizer(definition)
 
 
 def recipes(units: int = UNITS) -> np.ndarray:
@@ -192,14 +147,15 @@ def _pack(definition, end_id: int, window: int):
             yield pa.RecordBatch.from_arrays(columns, names=names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _tokenizer(definition.value)
+        tokenizer = word_tokenizer(definition.value)
         ids, tokens, size, base = [], [], 0, 0
         for batch in text_shards(batches):
             base = base or batch["task"][0].as_py() << 40
-            got = tokenizer.encode([text or "" for text in batch["text"].to_pylist()])
+            got, ends = tokenizer.encode(batch["text"])
+            raw, ends = got.tobytes(), (4 * ends).tolist()
             ids += batch["id"].to_pylist()
-            tokens += [t + end for t in got]
-            size += sum(len(t) // 4 + 1 for t in got)
+            tokens += [raw[a:b] + end for a, b in pairwise(ends)]
+            size += len(got) + len(batch)
             if size >= BATCH_TOKENS:
                 yield from packed(ids, tokens, base)
                 base += size  # more than the number of its sequences

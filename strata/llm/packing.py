@@ -195,18 +195,16 @@ def pack_documents(
     ).mapInArrow(_pack(definition, end_id, window), PIECES)
 
 
-def pack_documents_query(
-    spark: SparkSession, folder: str, docs: DataFrame | None = None
-) -> DataFrame:
-    """Every piece of every document in sequences of 4096 word-level BPE ids."""
-    docs = read_source(spark, folder, "documents") if docs is None else docs
+def packed_pieces(docs: DataFrame) -> DataFrame:
+    """Every piece of ``docs`` in sequences of 4096 word-level BPE ids, with its ids."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return pack_documents(docs, path, end_id=2).select(
-        F.col("id").alias("doc_id"),
-        "start",
-        "length",
-        F.crc32("ids").alias("ids_crc32"),
-        "doc_tokens",
-        F.col("sequence").alias("sequence_id"),
-        "offset",
+    names = {"id": "doc_id", "sequence": "sequence_id"}
+    return pack_documents(docs, path, end_id=2).withColumnsRenamed(names)
+
+
+def pack_documents_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of every document lies, with a checksum of its ids."""
+    pieces = packed_pieces(read_source(spark, folder, "documents"))
+    return pieces.select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )

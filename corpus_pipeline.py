@@ -3,7 +3,12 @@
 ``STAGES`` lists the stages in order.  Each takes the session, the documents
 that the stage before kept, and the folder of the other tables.  All but the
 last return documents with all their columns; the last returns the pieces of
-the packed sequences.
+the packed sequences with their token ids.  Laid side by side in the order of
+``offset``, the pieces of a ``sequence_id`` are one training sequence.
+
+NULL and empty texts are judged by the quality model like any other; of those
+that it keeps, one stays, as of all equal texts.  Rows repeated with one id
+stay or go together.  Without documents there are no sequences.
 """
 
 from __future__ import annotations
@@ -14,7 +19,7 @@ from pyspark.sql import functions as F
 from strata.llm.decontaminate import benchmark_matches
 from strata.llm.exact import exact_duplicates
 from strata.llm.near import near_duplicates
-from strata.llm.packing import pack_documents_query
+from strata.llm.packing import packed_pieces
 from strata.llm.quality import score_quality
 from strata.llm.removal import without
 from strata.sources.storage import materialize, read_source
@@ -44,8 +49,8 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Pack what is left into training sequences."""
-    return pack_documents_query(spark, folder, docs)
+    """Pack what is left into training sequences; ``ids`` are little-endian 32-bit numbers."""
+    return packed_pieces(docs)
 
 
 STAGES = [

@@ -19,6 +19,7 @@ from strata.functions import prefer
 from strata.operators.dimensional import lookup
 from strata.operators.history import current
 from strata.operators.ordering import sequence_rows
+from strata.sources.storage import materialize
 
 CUSTOMER_ORDER = [
     "customer_id",
@@ -33,13 +34,15 @@ CUSTOMER_ORDER = [
 ]
 
 
-def dim_customers(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
-    """Customer dimension: one row per customer and matching ERP rows.
+# Bits of a permanent key that number the customer; higher ones number its rows.
+_KEY_BITS = 40
+
+
+def customer_rows(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
+    """The customer dimension without keys: one row per customer and matching ERP rows.
 
     Each customer is matched by exact customer number to every demographics
-    row and every location row; the CRM gender wins unless it is 'n/a'.  The
-    surrogate key numbers all rows 1..n by every column in order, without a
-    single-partition window (see :func:`strata.operators.ordering.sequence_rows`).
+    row and every location row; the CRM gender wins unless it is 'n/a'.
     """
     demo = demographics.select(
         F.col("cid").alias("__demo_cid"), F.col("bdate"), F.col("gen").alias("__erp_gen")
@@ -47,7 +50,7 @@ def dim_customers(customers: DataFrame, demographics: DataFrame, locations: Data
     loc = locations.select(F.col("cid").alias("__loc_cid"), F.col("cntry"))
     merged = lookup(customers, demo, F.col("cst_key") == F.col("__demo_cid"))
     merged = lookup(merged, loc, F.col("cst_key") == F.col("__loc_cid"))
-    rows = merged.select(
+    return merged.select(
         F.col("cst_id").alias("customer_id"),
         F.col("cst_key").alias("customer_number"),
         F.col("cst_firstname").alias("firstname"),
@@ -58,12 +61,41 @@ def dim_customers(customers: DataFrame, demographics: DataFrame, locations: Data
         F.col("bdate").alias("birthdate"),
         F.col("cntry").alias("country"),
     )
-    keyed = sequence_rows(
-        rows, [F.col(c).asc_nulls_last() for c in CUSTOMER_ORDER], "customer_key"
-    )
+
+
+def _numbered(rows: DataFrame, name: str) -> DataFrame:
+    return sequence_rows(rows, [F.col(c).asc_nulls_last() for c in CUSTOMER_ORDER], name)
+
+
+def dim_customers(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
+    """Customer dimension: :func:`customer_rows` with a gapless key.
+
+    The surrogate key numbers all rows 1..n by every column in order, without a
+    single-partition window (see :func:`strata.operators.ordering.sequence_rows`).
+    """
+    keyed = _numbered(customer_rows(customers, demographics, locations), "customer_key")
     return keyed.select("customer_key", *CUSTOMER_ORDER)
 
 
+def with_permanent_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """:func:`customer_rows` with the stored ``customer_key`` of each ``customer_id``.
+
+    If repeated ERP rows give a customer several rows, the first has the stored
+    key, and the others have it plus a multiple of 2 ** 40, so that every row
+    has its own.  No other customer's rows change a key.
+    """
+    per_customer = rows.groupBy("customer_id").agg(F.count("*").alias("__n"))
+    counted = materialize(rows.join(per_customer, "customer_id"), "customer-rows")
+    single = counted.where("__n = 1").withColumn("__copy", F.lit(0).cast("long"))
+    # Repeated rows are numbered together, so that no task holds all of one customer.
+    repeated = materialize(_numbered(counted.where("__n > 1"), "__at"), "customer-copies")
+    first = repeated.groupBy("customer_id").agg(F.min("__at").alias("__first"))
+    copies = repeated.join(first, "customer_id").withColumn("__copy", F.col("__at") - F.col("__first"))
+    key = F.col("customer_key") + F.shiftleft("__copy", _KEY_BITS)
+    joined = single.unionByName(copies.drop("__at", "__first")).join(keys, "customer_id")
+    return joined.select(key.alias("customer_key"), *CUSTOMER_ORDER)
+
+
 def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
     """Product dimension: current versions (open end date) with their category.
 

@@ -5,7 +5,7 @@ Each merge keeps its state under one folder:
 - ``ledger/seq=<n>``: the files applied by batch ``n``.  A batch counts as
   applied once its ledger partition exists, so the ledger is written last;
 - ``rows/seq=<n>`` (append-only merges) or ``state/seq=<n>`` (merges that
-  rewrite their table) hold the batch's data.
+  change rows of their table) hold the batch's data.
 
 A batch applies every delivered file that is not yet in the ledger.  Its
 sequence number is one more than the last committed batch, so a run stopped
@@ -24,9 +24,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from strata.functions import product_code
 from strata.operators.history import latest, require_keys
 from strata.plans import silver
-from strata.sources import feeds
+from strata.sources import feeds, parts
+from strata.sources.parts import key_range, load_versions, part_names, save_versions, write_parts
 from strata.sources.schemas import DELIVERED_FEEDS
 
 SALES_FEED = "source_crm/sales_details"
@@ -167,7 +169,7 @@ def upsert_customers(
     if ledger.up_to_date(new):
         return customers_table(spark, root, base)
     rows = feeds.feed_rows(feeds.parse_lines(new), CUSTOMER_FEED)
-    merged = _newest_customers(current.unionByName(rows))
+    merged = newest_customers(current.unionByName(rows))
     ledger.write("state", seq, merged)
     _quarantine(ledger, seq, new, CUSTOMER_FEED)
     ledger.commit(seq, new)
@@ -185,7 +187,8 @@ def _committed_state(ledger: FileLedger, last: int, base: DataFrame) -> DataFram
     return ledger.committed("state").where(F.col("seq") == last).drop("seq")
 
 
-def _newest_customers(raw: DataFrame) -> DataFrame:
+def newest_customers(raw: DataFrame) -> DataFrame:
+    """The raw row of each customer that counts, among old and delivered ones."""
     order = [F.col("cst_create_date").desc_nulls_first()] + [
         F.col(c).asc_nulls_last()
         for c in ("cst_key", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr")
@@ -201,34 +204,49 @@ def customers_table(spark: SparkSession, root: str, base: DataFrame) -> DataFram
     return stamped.drop("dwh_create_date")
 
 
+def each_line_once(rows: DataFrame) -> DataFrame:
+    """Rows without a ``line``, and one row for each text of the others."""
+    return rows.where("line is null").unionByName(rows.where("line is not null").dropDuplicates(["line"]))
+
+
 def merge_products(
     spark: SparkSession, root: str, base: DataFrame, lines: DataFrame
 ) -> DataFrame:
     """Add delivered product versions and rebuild the affected histories.
 
-    Delivered version rows are kept once per line text; the history is the
-    silver product rebuild over the base rows and all delivered rows, so a
-    new version closes the one before it on the day before its start.
+    Each line text counts once, and a new version closes the one before it on
+    the day before its start.  The state holds raw rows and histories in ranges
+    of product codes, so a batch reads and writes only the ranges of its own
+    products and keeps the folders of all others.
     """
     ledger = FileLedger(spark, root)
-    seq = ledger.last_seq() + 1
+    last = ledger.last_seq()
     new = ledger.new_lines(lines)
     if ledger.up_to_date(new):
         return products_table(spark, root, base)
-    seen = ledger.committed("rows")
-    rows = _delivered_rows(new, PRODUCT_FEED, seen)
-    ledger.write("rows", seq, rows)
-    history = _product_history(base, ledger.committed("rows", upto=seq))
-    ledger.write("state", seq, history)
+    seq, code = last + 1, product_code("prd_key")
+    rows = feeds.feed_rows(feeds.parse_lines(new), PRODUCT_FEED, keep=("line",))
+    if last:
+        state = load_versions(spark, f"{ledger.root}/state/seq={last}")
+        ranges = parts.ranges_of(state["rows"])
+        touched = part_names(rows, key_range(code, ranges))
+        before, state = state["rows"].read(spark, touched), {n: v.without(touched) for n, v in state.items()}
+    else:
+        before, state = base.select(F.lit(None).cast("string").alias("line"), *base.columns), {}
+        ranges = 1 + base.count() // parts.RANGE_ROWS
+    kept = each_line_once(before.unionByName(rows))
+    raw = write_parts(kept, key_range(code, ranges), f"{ledger.root}/rows/seq={seq}")
+    built = _product_history(raw.read(spark).drop("line"))
+    history = write_parts(built, key_range("prd_key", ranges), f"{ledger.root}/history/seq={seq}")
+    new_parts = {"rows": raw, "history": history}
+    merged = {name: state[name].plus(v) if state else v for name, v in new_parts.items()}
+    save_versions(spark, merged, f"{ledger.root}/state/seq={seq}")
     _quarantine(ledger, seq, new, PRODUCT_FEED)
     ledger.commit(seq, new)
     return products_table(spark, root, base)
 
 
-def _product_history(base: DataFrame, delivered: DataFrame | None) -> DataFrame:
-    raw = base
-    if delivered is not None:
-        raw = raw.unionByName(delivered.drop("line", "seq"))
+def _product_history(raw: DataFrame) -> DataFrame:
     return silver.silver_products(raw, dt.datetime(1970, 1, 1)).drop("dwh_create_date")
 
 
@@ -237,5 +255,5 @@ def products_table(spark: SparkSession, root: str, base: DataFrame) -> DataFrame
     ledger = FileLedger(spark, root)
     last = ledger.last_seq()
     if last == 0:
-        return _product_history(base, None)
-    return ledger.committed("state").where(F.col("seq") == last).drop("seq")
+        return _product_history(base)
+    return load_versions(spark, f"{ledger.root}/state/seq={last}")["history"].read(spark)

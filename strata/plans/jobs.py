@@ -370,11 +370,25 @@ def star_incremental_refresh(
 ) -> DataFrame:
     """Silver and gold after everything delivered since the full load: rows
     before and after, added and removed, per table.  ``state`` is the warehouse."""
-    lines = read_source(spark, data_dir, "feed_lines").unionByName(
-        read_source(spark, data_dir, "demographics_feed_lines")
-    )
     root = state or scratch_path(spark, "star")
-    return deliveries.refresh_star(spark, root, bronze_tables(spark, data_dir), lines)
+    return deliveries.refresh_star(spark, root, bronze_tables(spark, data_dir), _all_lines(spark, data_dir))
+
+
+def _all_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered lines of all six feeds."""
+    demographics = read_source(spark, data_dir, "demographics_feed_lines")
+    return read_source(spark, data_dir, "feed_lines").unionByName(demographics)
+
+
+def customer_permanent_keys(
+    spark: SparkSession, data_dir: str, state: str | None = None
+) -> DataFrame:
+    """Every customer's key in the star, which no later delivery changes, with
+    the file that first named the customer and how many sales lines they have.
+    ``state`` is the warehouse, which is brought up to date first."""
+    root = state or scratch_path(spark, "star")
+    star_incremental_refresh(spark, data_dir, root)
+    return deliveries.customer_keys(spark, root)
 
 
 # -- layer loads ------------------------------------------------------------

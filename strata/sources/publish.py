@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+from strata.sources.parts import load_versions
+
 LAYERS = ("bronze", "silver", "gold")
 
 AUDIT_SCHEMA = T.StructType(
@@ -71,6 +73,11 @@ def table_path(root: str, layer: str, run_id: str, table: str) -> str:
     return f"{run_folder(root, layer, run_id)}/{table}"
 
 
+def versions_path(root: str, layer: str, run_id: str) -> str:
+    """Where a run that shares parts of tables with others lists them."""
+    return f"{run_folder(root, layer, run_id)}/_parts"
+
+
 def write_table(df: DataFrame, path: str, name: str) -> TableResult:
     """Write ``df`` to ``path`` (replacing an unpublished attempt) and count its rows.
 
@@ -175,6 +182,11 @@ def read_layer(
     run_id = run_id or current_run(spark, root, layer)
     if run_id is None:
         raise ValueError(f"no published {layer} run under {root}")
+    try:
+        shared = load_versions(spark, versions_path(root, layer, run_id))
+        return {t: shared[t].read(spark) for t in tables}
+    except AnalysisException:
+        pass  # The run has all of its tables to itself.
     return {t: spark.read.parquet(table_path(root, layer, run_id, t)) for t in tables}
 
 

@@ -61,23 +61,19 @@ def misordered(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     return df.where(_any([F.col(a) > F.col(b) for a, b in pairs]))
 
 
+def amounts_agree(amount: Column, qty: Column, price: Column) -> Column:
+    """Whether an amount is quantity x price, and none of the three is NULL, zero or negative."""
+    # Where amount and quantity are positive and agree with the price, it is positive too.
+    agree = (amount.cast("long") == qty.cast("long") * price.cast("long")) & (amount > 0) & (qty > 0)
+    return F.coalesce(agree, F.lit(False))
+
+
 def inconsistent_amounts(df: DataFrame, amount: str, qty: str, price: str) -> DataFrame:
     """Distinct (amount, quantity, price) where amount != quantity x price,
     any is NULL, or any is not positive; sorted ascending, NULLs last."""
     a, q, p = F.col(amount), F.col(qty), F.col(price)
-    bad = _any(
-        [
-            a.cast("long") != q.cast("long") * p.cast("long"),
-            a.isNull(),
-            q.isNull(),
-            p.isNull(),
-            a <= 0,
-            q <= 0,
-            p <= 0,
-        ]
-    )
     return (
-        df.where(bad)
+        df.where(~amounts_agree(a, q, p))
         .select(amount, qty, price)
         .distinct()
         .orderBy(a.asc_nulls_last(), q.asc_nulls_last(), p.asc_nulls_last())
@@ -85,12 +81,11 @@ def inconsistent_amounts(df: DataFrame, amount: str, qty: str, price: str) -> Da
 
 
 def bad_int_dates(df: DataFrame, col: str, low: int, high: int) -> DataFrame:
-    """``yyyyMMdd`` integers that are not plausible: <= 0, not 8 characters
-    long, or outside [low, high].  Shown as the raw value, with 0 as NULL;
-    NULL inputs are not reported."""
+    """``yyyyMMdd`` integers that are not plausible: outside [low, high], which
+    are two days of eight digits.  Shown as the raw value, with 0 as NULL; NULL
+    inputs are not reported."""
     c = F.col(col)
-    bad = (c <= 0) | (F.length(c.cast("string")) != 8) | (c > high) | (c < low)
-    return df.where(bad).select(F.nullif(c, F.lit(0)).alias(col))
+    return df.where(~c.between(low, high)).select(F.nullif(c, F.lit(0)).alias(col))
 
 
 def relationship_counts(

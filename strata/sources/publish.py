@@ -136,7 +136,8 @@ def is_written(spark: SparkSession, root: str, layer: str, run_id: str) -> bool:
 
 def publish(spark: SparkSession, root: str, layers: Iterable[str], run_id: str) -> None:
     """Point all ``layers`` at a written run, in one step."""
-    now = dt.datetime.now()
+    # Universal time, since local clocks are set back once a year.
+    now = dt.datetime.now(dt.UTC).replace(tzinfo=None)
     pointer = [(layer, run_id, now) for layer in layers]
     spark.createDataFrame(pointer, POINTER_SCHEMA).coalesce(1).write.mode("append").parquet(
         f"{root.rstrip('/')}/_published"

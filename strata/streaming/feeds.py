@@ -128,54 +128,97 @@ def _first_copies(batch: DataFrame, keys: list[str], seen: DataFrame | None) ->
 # -- daily revenue --------------------------------------------------------------
 
 
-def daily_revenue_batch(batch: DataFrame, seen: DataFrame | None) -> tuple[DataFrame, DataFrame]:
-    """Partial daily revenue of one batch, and the line texts it saw first."""
-    parsed = feeds.parse_lines(batch)
-    rows = feeds.feed_rows(
-        parsed, SALES_FEED, keep=("file_name", "line_no", "received_at", "line")
-    ).select("file_name", "line_no", "received_at", "line", *silver.sales_columns(strict=False))
-    rows = rows.where(F.col("sls_order_dt").isNotNull())
+def order_month(day: str) -> Column:
+    """The month of an order date as a folder name."""
+    return F.date_format(day, "'m'yyyy-MM").alias("month")
+
+
+def daily_sales_lines(batch: DataFrame) -> DataFrame:
+    """The good sales lines of a batch that have an order date, cleaned."""
+    keep = ("file_name", "line_no", "received_at", "line")
+    rows = feeds.feed_rows(feeds.parse_lines(batch), SALES_FEED, keep=keep)
+    return rows.select(*keep, *silver.sales_columns(strict=False)).where("sls_order_dt is not null")
+
+
+def daily_revenue_batch(rows: DataFrame, seen: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+    """Partial daily revenue of one batch of sales lines, and the line texts it saw first."""
     firsts = _first_copies(rows, ["line"], seen)
     counted = rows.join(firsts, "line").where(_arrival_order() == F.col("first"))
-    deadline = F.date_add(F.col("sls_order_dt"), ALLOWED_LATENESS_DAYS + 1).cast("timestamp_ntz")
-    on_time = F.col("received_at") < deadline
+    on_time = F.col("received_at") < _closes(F.col("sls_order_dt"))
     partial = counted.groupBy(F.col("sls_order_dt").alias("order_date")).agg(
         F.count_if(on_time).alias("lines"),
         F.sum(F.when(on_time, F.col("sls_sales"))).alias("revenue"),
         F.count_if(~on_time).alias("late_lines"),
         F.max("received_at").alias("latest_arrival"),
     )
-    return partial, firsts.select("line")
+    return partial, counted.select("line", order_month("sls_order_dt"))
+
+
+def _closes(day: Column) -> Column:
+    """When the lateness allowance of a day ends."""
+    return F.date_add(day, ALLOWED_LATENESS_DAYS + 1).cast("timestamp_ntz")
+
+
+def _closed_days(partials: DataFrame, emitted: DataFrame | None) -> DataFrame:
+    """Days whose allowance has passed by the latest arrival and that were not emitted before."""
+    latest = partials.agg(F.max("latest_arrival")).scalar()
+    due = partials.where(_closes(F.col("order_date")) <= latest)
+    if emitted is not None:
+        due = due.join(emitted, "order_date", "left_anti")
+    return due.groupBy("order_date").agg(
+        F.sum("lines").cast("long").alias("lines"),
+        F.sum("revenue").cast("long").alias("revenue"),
+        F.max("latest_arrival").alias("latest_arrival"),
+    )
 
 
 def run_daily_revenue(lines: DataFrame, out: str, checkpoint: str) -> None:
+    """Stream the revenue of each order date into ``out``.
+
+    A day's lines and revenue go to ``<out>/emitted`` once, in the batch in
+    which its allowance ends.  What arrives later for it only counts as late.
+    Line texts are kept by the month of their order date, and a batch reads
+    those of its own months only.
+    """
     spark = lines.sparkSession
 
+    def earlier(part: str, batch_id: int) -> DataFrame | None:
+        found = _read(spark, f"{out}/{part}")
+        return None if found is None else found.where(F.col("batch") < batch_id)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        seen = _read(spark, f"{out}/seen")
+        sales = daily_sales_lines(batch).persist()
+        months = [r[0] for r in sales.select(order_month("sls_order_dt")).distinct().collect()]
+        seen = earlier("seen", batch_id)
         if seen is not None:
-            seen = seen.where(F.col("batch") < batch_id)
-        partial, firsts = daily_revenue_batch(batch, seen)
-        firsts.write.mode("overwrite").parquet(f"{out}/seen/batch={batch_id}")
+            seen = seen.where(F.col("month").isin(months))
+        partial, firsts = daily_revenue_batch(sales, seen)
+        firsts.write.mode("overwrite").partitionBy("month").parquet(f"{out}/seen/batch={batch_id}")
         partial.write.mode("overwrite").parquet(f"{out}/partials/batch={batch_id}")
+        sales.unpersist()
+        so_far = spark.read.parquet(f"{out}/partials").where(F.col("batch") <= batch_id)
+        closed = _closed_days(so_far, earlier("emitted", batch_id))
+        closed.write.mode("overwrite").parquet(f"{out}/emitted/batch={batch_id}")
 
     _run(lines, checkpoint, handle)
 
 
 def daily_revenue(spark: SparkSession, out: str, final_only: bool = False) -> DataFrame:
-    """Combined daily revenue.  With ``final_only``, only days whose lateness
-    allowance has passed (by the latest arrival seen) are returned."""
+    """Daily revenue: emitted days as they were emitted, with all late lines so
+    far, and the days that are still open.  With ``final_only``, only the former."""
     partials = spark.read.parquet(f"{out}/partials")
-    result = partials.groupBy("order_date").agg(
-        F.sum("lines").cast("long").alias("lines"),
-        F.sum("revenue").cast("long").alias("revenue"),
+    late = partials.groupBy("order_date").agg(
+        F.sum("lines").cast("long").alias("open_lines"),
+        F.sum("revenue").cast("long").alias("open_revenue"),
         F.sum("late_lines").cast("long").alias("late_lines"),
     )
-    if final_only:
-        latest = partials.agg(F.max("latest_arrival")).scalar()
-        closes = F.date_add(F.col("order_date"), ALLOWED_LATENESS_DAYS + 1).cast("timestamp_ntz")
-        result = result.where(closes <= latest)
-    return result
+    emitted = spark.read.parquet(f"{out}/emitted").select("order_date", "lines", "revenue", F.lit(True).alias("closed"))
+    return late.join(emitted, "order_date", "inner" if final_only else "left").select(
+        "order_date",
+        F.coalesce("lines", "open_lines").alias("lines"),
+        F.when(F.col("closed"), F.col("revenue")).otherwise(F.col("open_revenue")).alias("revenue"),
+        "late_lines",
+    )
 
 
 # -- arrival monitor ------------------------------------------------------------

@@ -136,6 +136,15 @@ def test_many_batches_and_restart(spark, folder, lines):
         for r in streams.daily_revenue(spark, f"{out}/revenue").collect()
     }
     assert revenue == expected_revenue(lines, _sales_rows(spark, folder))
+    # A day was emitted once, by the first batch with an arrival after its allowance.
+    arrivals = [part.received_at[part.line_no > 1].max() for _, part in sorted(months.groupby("m"), key=lambda kv: kv[0])]
+    emitted = {r.order_date: r for r in spark.read.parquet(f"{out}/revenue/emitted").collect()}
+    assert 0 < len(emitted) == spark.read.parquet(f"{out}/revenue/emitted").count() < len(revenue)
+    for day, row in emitted.items():
+        closes = dt.datetime.combine(day + dt.timedelta(days=8), dt.time())
+        assert (row.lines, row.revenue) == revenue[day][:2]
+        assert row.latest_arrival <= arrivals[row.batch].to_pydatetime() >= closes
+    assert streams.daily_revenue(spark, f"{out}/revenue", final_only=True).count() == len(emitted)
     monitor = {
         (r.feed, r.window_start): (r.files, r.data_lines, r.bad_lines)
         for r in streams.arrival_monitor(spark, f"{out}/monitor").collect()

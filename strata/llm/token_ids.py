@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 # Words whose ids a task keeps.
-KNOWN_WORDS = 600_000
+KNOWN_WORDS = 300_000
 # Punctuation at which a word ends.  Apostrophes are not among it, since they may
 # belong to a suffix, nor are the signs that special tokens start and end with.
 EDGES = b",.;:!?()\"#$%&*"

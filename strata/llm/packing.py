@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.token_ids import word_tokenizer
+from strata.llm.token_ids import TEXT_BYTES, word_tokenizer
 from strata.llm.words import text_shards
 from strata.sources.storage import read_source
 
@@ -35,7 +35,7 @@ WINDOW = 4096
 UNITS = 512
 ROUNDS = 3
 # Tokens packed at a time.
-BATCH_TOKENS = 1 << 22
+BATCH_TOKENS = 1 << 21
 
 
 def recipes(units: int = UNITS) -> np.ndarray:
@@ -149,7 +149,7 @@ def _pack(definition, end_id: int, window: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = word_tokenizer(definition.value)
         ids, tokens, size, base = [], [], 0, 0
-        for batch in text_shards(batches):
+        for batch in text_shards(batches, TEXT_BYTES):
             base = base or batch["task"][0].as_py() << 40
             got, ends = tokenizer.encode(batch["text"])
             raw, ends = got.tobytes(), (4 * ends).tolist()

@@ -28,7 +28,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strata.llm.token_ids import word_tokenizer
+from strata.llm.token_ids import TEXT_BYTES, word_tokenizer
 from strata.llm.words import text_shards
 from strata.operators.dimensional import bounded_broadcast
 from strata.sources.storage import materialize, read_source, scratch_path
@@ -130,7 +130,7 @@ def _tokenized(definition, bounds, end_id: int, dtype: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, cuts, turn = word_tokenizer(definition.value, dtype), bounds.value, 0
         end = np.array([end_id], dtype).tobytes()
-        for batch in text_shards(batches):
+        for batch in text_shards(batches, TEXT_BYTES):
             got, ends = tokenizer.encode(batch["text"])
             raw, ends = got.tobytes(), (got.itemsize * ends).tolist()
             keys = np.asarray(batch["id"].fill_null(_LAST))

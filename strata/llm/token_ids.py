@@ -10,7 +10,9 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 # Words whose ids a task keeps.
-KNOWN_WORDS = 300_000
+KNOWN_WORDS = 200_000
+# Bytes of text to tokenize at a time, for which a task holds about 40 times as much.
+TEXT_BYTES = 1 << 20
 # Punctuation at which a word ends.  Apostrophes are not among it, since they may
 # belong to a suffix, nor are the signs that special tokens start and end with.
 EDGES = b",.;:!?()\"#$%&*"

@@ -77,14 +77,17 @@ def release_memory() -> None:
         trim(0)
 
 
-def text_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Slices of at most ``SHARD_BYTES`` of text, or of one longer text."""
+def text_shards(
+    batches: Iterator[pa.RecordBatch], limit: int | None = None
+) -> Iterator[pa.RecordBatch]:
+    """Slices of at most ``limit`` bytes of text (``SHARD_BYTES`` by default), or of one longer text."""
+    limit = limit or SHARD_BYTES
     for batch in batches:
         size = np.cumsum(np.asarray(pc.fill_null(pc.binary_length(batch["text"]), 0)))
         start = 0
         while start < len(batch):
             before = size[start - 1] if start else 0
-            end = max(start + 1, int(np.searchsorted(size, before + SHARD_BYTES, side="right")))
+            end = max(start + 1, int(np.searchsorted(size, before + limit, side="right")))
             yield batch.slice(start, end - start)
             start = end
         del batch

@@ -11,9 +11,9 @@ the text wherever entries are compared and no text is ever shuffled.
 2. *Grow*: entries are counted by the leading bits of their key.  Starting
    from one bucket, a bucket over its capacity splits on its next bit; a split
    deeper than the directory doubles the directory.
-3. *Own*: the index is written under the bucket numbers, and owner tasks
-   each take a range of them.  Entries that share a key form a chain, in which
-   the digest bytes are compared.
+3. *Own*: entries travel once, to the task that owns their bucket; each owner
+   has a range of buckets.  There, entries that share a key form a chain, in
+   which the digest bytes are compared, and the settled chains are written.
 """
 
 from __future__ import annotations
@@ -26,6 +26,8 @@ from strata.sources.storage import materialize, read_source
 SPACE = " \t\n\x0b\f\r"
 # The directory never has more than 2 ** MAX_DEPTH slots.
 MAX_DEPTH = 16
+# Entries in a bucket before it splits, at about 150 bytes each.
+CAPACITY = 10_000
 
 
 def normalised(text: Column) -> Column:
@@ -60,8 +62,25 @@ def grow_directory(counts: dict[int, int], capacity: int, max_depth: int = MAX_D
     return slots
 
 
+def settled_chains(folded: DataFrame, directory: list[int]) -> DataFrame:
+    """``bucket, key, digest, best, group_size`` of each distinct text, settled by the bucket's owner."""
+    reach = len(directory).bit_length() - 1
+    # At most 2 ** MAX_DEPTH rows, whatever the number of documents.
+    lookup = folded.sparkSession.createDataFrame(
+        list(enumerate(directory)), "address long, bucket int"
+    )
+    return (
+        folded.withColumn("address", F.shiftright("slot", MAX_DEPTH - reach))
+        .join(F.broadcast(lookup), "address")
+        .select("bucket", "key", "digest", "best", "size")
+        .repartitionByRange("bucket")
+        .groupBy("bucket", "key", "digest")
+        .agg(F.min("best").alias("best"), F.sum("size").alias("group_size"))
+    )
+
+
 def exact_duplicates(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", capacity: int = 1_000_000
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", capacity: int = CAPACITY
 ) -> DataFrame:
     """One row per row of ``docs``: ``id, keep_id, group_size, kept, text_sha256``.
 
@@ -89,23 +108,8 @@ def exact_duplicates(
     slot = F.shiftrightunsigned("key", 64 - MAX_DEPTH)
     folded = materialize(folded.withColumn("slot", slot), "exact-folded")
     counts = {r.slot: r.n for r in folded.groupBy("slot").agg(F.count("*").alias("n")).collect()}
-    directory = grow_directory(counts, capacity)
-    reach = len(directory).bit_length() - 1
-    # At most 2 ** MAX_DEPTH rows, whatever the number of documents.
-    lookup = folded.sparkSession.createDataFrame(
-        list(enumerate(directory)), "address long, bucket int"
-    )
-    index = materialize(
-        folded.withColumn("address", F.shiftright("slot", MAX_DEPTH - reach))
-        .join(F.broadcast(lookup), "address")
-        .select("bucket", "key", "digest", "best", "size")
-        .repartitionByRange("bucket", "key"),
-        "exact-index",
-    )
-    chains = index.groupBy("bucket", "key", "digest").agg(
-        F.min("best").alias("best"), F.sum("size").alias("group_size")
-    )
-    copies = chains.where("group_size > 1").select(
+    index = materialize(settled_chains(folded, grow_directory(counts, capacity)), "exact-index")
+    copies = index.where("group_size > 1").select(
         "key", "digest", F.col("best.id").alias("keep_id"), "group_size"
     )
     keep = F.when(F.col("group_size").isNull(), F.col("id")).otherwise(F.col("keep_id"))

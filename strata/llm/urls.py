@@ -60,6 +60,16 @@ def without_dots(url: Column) -> Column:
     return F.when(path(url).contains("/."), F.concat(site, F.array_join(kept, "/"), rest)).otherwise(url)
 
 
+def address(url: Column) -> Column:
+    """One spelling for an address: no dot segments, fragment or default port, host in lower case."""
+    full = F.regexp_replace(without_dots(url), "(?s)#.*$", "")
+    site = F.regexp_extract(full, r"(?s)^.*?://[^/?]*", 0)
+    upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    plain = F.regexp_replace(F.translate(site, upper, upper.lower()), "^(http://.*):80$|^(https://.*):443$", "$1$2")
+    rest = F.substr(full, F.length(site) + 1)
+    return F.concat(plain, F.when((site != "") & ~rest.startswith("/"), "/").otherwise(""), rest)
+
+
 def resolved(target: Column, base: Column) -> Column:
     """The address that a link ``target`` names on a page at ``base``."""
     base = F.coalesce(base, F.lit(""))
@@ -84,12 +94,14 @@ def _targets(html: Column, url: Column) -> Column:
     redirect = F.regexp_extract(
         F.regexp_extract(html, _REFRESH, 0), r"(?is)\burl\s*=\s*[\"']?([^\"'\s>]+)", 1
     )
-    found = F.filter(F.array(canonical, redirect), lambda u: u != "")
+    # Markup writes the & of a query as a character reference.
+    decode = lambda u: F.regexp_replace(u, "(?i)&(amp|#38|#x26);", "&")
+    found = F.filter(F.array(decode(canonical), decode(redirect)), lambda u: u != "")
     # A page can name another address that its relative links start from.
-    named = F.regexp_extract(html, _BASE, 1)
+    named = decode(F.regexp_extract(html, _BASE, 1))
     base = F.when(named == "", url).otherwise(resolved(named, url))
     full = F.flatten(
-        F.transform(F.array(base), lambda b: F.transform(found, lambda u: resolved(u, b)))
+        F.transform(F.array(base), lambda b: F.transform(found, lambda u: address(resolved(u, b))))
     )
     return F.filter(full, lambda u: u.rlike(_ABSOLUTE + "//"))
 
@@ -125,7 +137,9 @@ def filter_urls(
     NULL; then the verdict comes from the page's aliases, and is ``allow`` if
     none of them has one.  NULL addresses, and those without ``://``, have an
     empty host and path and fit no rule.  NULL html has no links.  Rows with
-    equal ids are judged each on their own; equal addresses are aliases.
+    equal ids are judged each on their own.  Addresses that differ in their
+    fragment, default port, dot segments or the case of their host alone are the
+    same page to a link.
     """
     rules = bounded_broadcast(
         rules.select(
@@ -153,7 +167,7 @@ def filter_urls(
     judged = rows.join(own, "row", "left")
     if not links.isEmpty():
         # Only addresses that some page points to can join pages.
-        named = rows.select("row", without_dots(F.col("url")).alias("key")).join(
+        named = rows.select("row", address(F.col("url")).alias("key")).join(
             links.select("key").distinct(), "key", "left_semi"
         )
         edges = named.select("row", "key").unionAll(links).withColumnRenamed("row", "id")

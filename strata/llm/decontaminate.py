@@ -2,9 +2,11 @@
 
 Documents are cut into shards of whole documents, and each shard gets a suffix
 array over its words: the word positions in the order of the word sequences
-that start there.  Every suffix of every benchmark text is then looked up in
-each shard by binary search, which gives its longest verbatim match and all
-places of a match of ``window`` words.
+that start there.  Every benchmark suffix of at least ``window`` words is then
+looked up in each shard by binary search, which gives all places where its first
+``window`` words occur.  Suffixes that follow each other in the benchmark and are
+found at places that follow each other belong to one longer match, so joining
+them gives every longest verbatim match, with its place in document and item.
 
 Words are compared by 64-bit hashes of their bytes.  Positions whose first two
 words follow each other in no benchmark text start no match of two words, and
@@ -15,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -39,14 +42,15 @@ class Benchmark:
         self.ids = np.array(sorted(set(ids), key=str), dtype=object)
         place = {v: k for k, v in enumerate(self.ids)}
         # A window per suffix of at least `window` words, and the whole text if it is shorter.
-        starts, sizes, items = [], [], []
+        starts, sizes, items, offsets = [], [], [], []
         for item, a, b in zip(ids, first[:-1][length > 0], first[1:][length > 0], strict=True):
             n = max(1, b - a - window + 1)
             starts += range(a, a + n)
             sizes += [min(window, b - a)] * n
             items += [place[item]] * n
+            offsets += range(n)
         self.starts, self.sizes = np.array(starts, np.int64), np.array(sizes, np.int64)
-        self.items = np.array(items, np.int64)
+        self.items, self.offsets = np.array(items, np.int64), np.array(offsets, np.int64)
         pairs = self.words[:-1] ^ mixed(self.words[1:]) if len(self.words) else self.words
         self.pairs, self.first_words = np.unique(pairs), np.unique(self.words)
         self.filter = np.zeros(1 << 20, bool)
@@ -91,17 +95,11 @@ def _below(ranks, places, order, queries, sizes, right: bool) -> np.ndarray:
     return low
 
 
-def find_matches(
-    words: np.ndarray, first: np.ndarray, test: Benchmark
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All places where a benchmark window occurs in a shard.
-
-    Returns, per occurrence, the word position, the window's number of words
-    and the number of its item.
-    """
+def find_matches(words: np.ndarray, first: np.ndarray, test: Benchmark) -> tuple[np.ndarray, np.ndarray]:
+    """All places where a benchmark window occurs in a shard: word position and number of the window."""
     none = np.empty(0, np.int64)
     if not len(words) or not len(test.starts):
-        return none, none, none
+        return none, none
     depth = int(test.sizes.max())
     pairs = np.append(words[:-1] ^ mixed(words[1:]), np.uint64(0))
     maybe = np.flatnonzero(test.filter[(pairs & np.uint64((1 << 20) - 1)).astype(np.int64)])
@@ -109,7 +107,7 @@ def find_matches(
     if len(test.short):
         where = np.union1d(where, np.flatnonzero(np.isin(words, test.short)))
     if not len(where):
-        return none, none, none
+        return none, none
     # Ranks of benchmark words from 1; words that no benchmark has share the top
     # rank, and each text ends in a 0 so that no match runs into the next text.
     text = np.searchsorted(first, where, side="right")
@@ -132,7 +130,7 @@ def find_matches(
     count = high - low
     query = np.repeat(np.arange(len(count)), count)
     rank = np.arange(len(query)) - np.repeat(np.cumsum(count) - count, count) + low[query]
-    return where[order[rank]], test.sizes[query], test.items[query]
+    return where[order[rank]], query
 
 
 def _covered(hit_at: np.ndarray, hit_size: np.ndarray, total: int) -> np.ndarray:
@@ -143,15 +141,32 @@ def _covered(hit_at: np.ndarray, hit_size: np.ndarray, total: int) -> np.ndarray
     return np.cumsum(change[:-1]) > 0
 
 
-def _runs(hit: np.ndarray) -> list[dict]:
-    """The runs of hit words of one text: the longest verbatim matches, and where they lie."""
-    edge = np.flatnonzero(np.diff(np.concatenate(([0], hit.view(np.int8), [0]))))
-    return [{"start": int(a), "length": int(b - a)} for a, b in edge.reshape(-1, 2)]
+def longest_matches(
+    at: np.ndarray, window: np.ndarray, text: np.ndarray, test: Benchmark
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Join the occurrences of windows that continue each other, in order of their place.
+
+    ``text`` is the number of the document of each occurrence.  Returns, per
+    longest match, its word position, its number of words and its first window.
+    """
+    shift = at - test.starts[window]
+    order = np.lexsort((at, shift))
+    at, window, text, shift = at[order], window[order], text[order], shift[order]
+    # The first window of an item continues none, nor does a match run into the next document.
+    new = np.ones(len(at), bool)
+    new[1:] = (
+        (np.diff(shift) != 0) | (np.diff(at) != 1) | (np.diff(text) != 0) | (test.offsets[window[1:]] == 0)
+    )
+    head = np.flatnonzero(new)
+    tail = np.append(head[1:], len(at))[: len(head)] - 1
+    length = at[tail] - at[head] + test.sizes[window[tail]]
+    by_place = np.lexsort((window[head], at[head]))
+    return at[head][by_place], length[by_place], window[head][by_place]
 
 
+MATCH = "struct<start: long, length: long, item: string, item_start: long>"
 RESULT = (
-    "row long, id long, n_words long, n_hit long, items array<string>, "
-    "matches array<struct<start: long, length: long>>"
+    f"row long, id long, n_words long, n_hit long, items array<string>, matches array<{MATCH}>"
 )
 
 
@@ -159,9 +174,20 @@ def _search(test: Benchmark):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_shards(batches):
             words, first = word_hashes(*text_bytes(batch["text"].to_pylist()))
-            at, size, item = find_matches(words, first, test)
-            hit = _covered(at, size, len(words))
+            at, window = find_matches(words, first, test)
+            item = test.items[window]
+            hit = _covered(at, test.sizes[window], len(words))
             text = np.searchsorted(first, at, side="right") - 1
+            start, length, head = longest_matches(at, window, text, test)
+            matches = pa.StructArray.from_arrays(
+                [
+                    pa.array(start - first[np.searchsorted(first, start, side="right") - 1]),
+                    pa.array(length),
+                    pa.array([str(i) for i in test.ids[test.items[head]]], pa.string()),
+                    pa.array(test.offsets[head]),
+                ],
+                names=["start", "length", "item", "item_start"],
+            )
             seen = np.unique(text * (len(test.ids) + 1) + item)
             items: dict[int, list[str]] = {}
             for t, i in zip(*divmod(seen, len(test.ids) + 1), strict=True):
@@ -174,12 +200,8 @@ def _search(test: Benchmark):
                     pa.array(np.diff(first)),
                     pa.array(hits[first[1:]] - hits[first[:-1]]),
                     pa.array([items.get(t, []) for t in range(len(batch))], pa.list_(pa.string())),
-                    pa.array(
-                        [
-                            _runs(hit[first[t] : first[t + 1]]) if t in items else []
-                            for t in range(len(batch))
-                        ],
-                        pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64())])),
+                    pa.ListArray.from_arrays(
+                        pa.array(np.searchsorted(start, first).astype(np.int32)), matches
                     ),
                 ],
                 names=["row", "id", "n_words", "n_hit", "items", "matches"],
@@ -218,8 +240,9 @@ def benchmark_matches(
 
     Returns one row per row of ``docs``: ``id``, ``n_words``, ``n_hit`` (words
     inside any occurrence of ``window`` consecutive benchmark words), ``items``
-    (ids of the items found, as text) and ``matches`` (start and length, in
-    words, of each run of hit words).  An item of fewer words is one window.
+    (ids of the items found, as text) and ``matches``: every longest verbatim
+    match of at least ``window`` words, with ``start`` and ``length`` in words, its
+    ``item`` and where it starts there.  An item of fewer words is one window.
     NULL and empty texts have no words; NULL items and items without words
     match nothing.  Rows with the same id, and NULL ids, are searched each on
     their own.  Further columns are ignored.
@@ -229,13 +252,17 @@ def benchmark_matches(
         F.col(id_col).alias("id"),
         F.col(text_col).alias("text"),
     )
-    blocks = list(benchmark_blocks(benchmark, item_col, item_text_col, window))
-    if len(blocks) > 1:
-        texts = materialize(texts, "decontaminate-texts")  # so that every search numbers them alike
-    found = [texts.mapInArrow(_search(block), RESULT) for block in blocks]
-    if len(found) == 1:
-        return found[0].drop("row")
-    # Each block gives a row per document; their runs may overlap.
+    blocks = benchmark_blocks(benchmark, item_col, item_text_col, window)
+    block, following = next(blocks), next(blocks, None)
+    if following is None:
+        return texts.mapInArrow(_search(block), RESULT).drop("row")
+    texts = materialize(texts, "decontaminate-texts")  # so that every search numbers them alike
+    # Each search ends before the next block but one is read, so few are in memory at a time.
+    found = [
+        materialize(texts.mapInArrow(_search(b), RESULT), "decontaminate-found")
+        for b in chain([block, following], blocks)
+    ]
+    # Each block gives a row per document; their matches may overlap.
     words = F.flatten(
         F.transform(
             F.flatten(F.collect_list("matches")),

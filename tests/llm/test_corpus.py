@@ -62,6 +62,22 @@ def test_directory_splits_overfull_buckets():
     assert exact.grow_directory({5: 100}, capacity=4, max_depth=4)[5] != exact.grow_directory({5: 100}, 4, 4)[4]
 
 
+def test_bucket_owners_settle_their_chains(spark, capfd):
+    rows = spark.range(3000).selectExpr(
+        "xxhash64(id % 1000) as key", "sha2(string(id % 1000), 256) as digest", "struct(id) as best", "1L as size"
+    )
+    entries = rows.withColumn("slot", exact.F.shiftrightunsigned("key", 64 - exact.MAX_DEPTH))
+    counts = {r.slot: r["count"] for r in entries.groupBy("slot").count().collect()}
+    chains = exact.settled_chains(entries, exact.grow_directory(counts, capacity=50))
+    settled = chains.withColumn("owner", exact.F.spark_partition_id()).collect()
+    assert len(settled) == 1000 and {r.group_size for r in settled} == {3}
+    assert len({r.bucket for r in settled}) > 20
+    assert len({(r.bucket, r.owner) for r in settled}) == len({r.bucket for r in settled})
+    chains.explain()
+    plan = capfd.readouterr().out
+    assert plan.count("Exchange rangepartitioning") == 1 and "Exchange hashpartitioning" not in plan
+
+
 def _near_truth(size):
     def runs(text):
         words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]+", lambda m: m[0].lower(), text or ""))
@@ -87,11 +103,40 @@ def test_benchmark_matches(spark, docs):
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     got = {r.id: r for r in decontaminate.benchmark_matches(docs, benchmark).collect()}
     assert (got[0].n_words, got[0].n_hit, got[0].items) == (120, 15, ["1"])
-    assert [tuple(m) for m in got[0].matches] == [(10, 15)]
+    assert [tuple(m) for m in got[0].matches] == [(10, 15, "1", 0)]
     assert (got[11].n_hit, got[11].items) == (1, ["2"])
     assert got[7].n_words == got[6].n_words == got[10].n_hit == 0
 
 
+def test_longest_matches_of_random_texts(spark):
+    """Every match of three or more words that cannot be made longer, by brute force."""
+    draw = np.random.default_rng(5)
+    make = lambda n: [" ".join(draw.choice(list("abc"), k)) for k in draw.integers(0, 25, n)]
+    texts, items = make(60), [*make(12), "a", "b", "c a"]
+    expected = set()
+    for d, text in enumerate(texts):
+        a = text.split()
+        for i, item in enumerate(items):
+            b = item.split()
+            for x, y in np.ndindex(len(a), len(b)):
+                if x and y and a[x - 1] == b[y - 1]:
+                    continue
+                n = 0
+                while x + n < len(a) and y + n < len(b) and a[x + n] == b[y + n]:
+                    n += 1
+                if n >= min(3, len(b)):
+                    expected.add((d, x, n, str(i), y))
+    rows = decontaminate.benchmark_matches(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"),
+        spark.createDataFrame(list(enumerate(items)), "item_id long, text string"),
+        window=3,
+    ).collect()
+    got = [(r.id, *m) for r in rows for m in r.matches]
+    assert len(got) == len(set(got)) and set(got) == expected
+    for r in rows:
+        assert r.n_hit == len({w for m in r.matches for w in range(m.start, m.start + m.length)})
+
+
 def test_benchmark_in_blocks(spark, docs, monkeypatch):
     words = BASE.split()
     items = [(k, " ".join(words[k : k + 12])) for k in (0, 6, 50)]
@@ -99,7 +144,9 @@ def test_benchmark_in_blocks(spark, docs, monkeypatch):
     whole = decontaminate.benchmark_matches(docs, benchmark).collect()
     monkeypatch.setattr(decontaminate, "BENCHMARK_BYTES", 10)
     parts = decontaminate.benchmark_matches(docs, benchmark).collect()
-    key = lambda rows: Counter((r.id, r.n_words, r.n_hit, tuple(sorted(r.items))) for r in rows)
+    key = lambda rows: Counter(
+        (r.id, r.n_words, r.n_hit, tuple(sorted(r.items)), tuple(sorted(r.matches))) for r in rows
+    )
     assert key(whole) == key(parts)
 
 
@@ -226,6 +273,23 @@ def test_url_rules_and_aliases(spark):
     assert got[10] == ("good.com", "/1", None, "allow")  # an explicit allow comes before a block
 
 
+def test_spellings_of_an_address_are_one_page(spark):
+    link = '<link rel="canonical" href="{}">'
+    pages = [
+        (1, "http://plain.com/1", link.format("HTTP://Example.COM:80/de/?a=1&amp;b=2#top")),
+        (2, "http://example.com/de/?a=1&b=2", None),
+        (3, "http://plain.com/3", link.format("http://plain.com/4?x=1&amp;y=2")),
+        (4, "http://PLAIN.com/4?x=1&y=2#part", link.format("http://example.com/de/4")),
+        (5, "http://plain.com/5", link.format("https://other.com")),
+        (6, "https://other.com:443/#a", link.format("http://a.net")),
+        (7, "http://plain.com/7", link.format("http://plain.com/4?x=1")),
+    ]
+    frame = spark.createDataFrame(pages, "page_id long, url string, html string")
+    rules = spark.createDataFrame(urls.RULES, "verdict string, host string, path string")
+    got = {r.id: r.verdict for r in urls.filter_urls(frame, rules).collect()}
+    assert [k for k, verdict in sorted(got.items()) if verdict == "block"] == [1, 2, 3, 4, 5, 6]
+
+
 def test_relative_links_are_aliases(spark):
     page = "http://example.com/a/b/page.html?q=1#top"
     cases = {

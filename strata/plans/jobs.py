@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from strata.plans import (
     baskets,
     checks,
+    cleaning,
     deliveries,
     gold,
     incremental,
@@ -316,6 +317,16 @@ def raw_feed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.feed_profile(bronze_tables(spark, data_dir))
 
 
+def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many values of every silver column cleaning filled, emptied or altered."""
+    return cleaning.cleaning_audit(bronze_tables(spark, data_dir))
+
+
+def strict_load_blockers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw value that makes a strict silver load fail, with the reason."""
+    return cleaning.strict_load_blockers(bronze_tables(spark, data_dir))
+
+
 # -- delivered feeds --------------------------------------------------------
 
 

@@ -5,14 +5,16 @@ stamped with one load timestamp (``loaded_at``) shared by the whole run.
 Customers keep one current row per id; products keep every version with
 rebuilt validity ranges; sales, demographics, locations and categories keep
 one row per input row.  Only customers and products shuffle; the other four
-are single projections.
+are single projections.  ``beside`` names columns of the raw row that a silver row
+was made from, to be kept next to it.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions import (
@@ -44,7 +46,9 @@ def stamp(loaded_at: dt.datetime):
     return F.lit(loaded_at).cast("timestamp_ntz").alias("dwh_create_date")
 
 
-def silver_customers(raw: DataFrame, loaded_at: dt.datetime) -> DataFrame:
+def silver_customers(
+    raw: DataFrame, loaded_at: dt.datetime, beside: Sequence[Column] = ()
+) -> DataFrame:
     """One current row per customer id, trimmed and decoded.
 
     Rows without an id are dropped.  The newest row by creation date wins and
@@ -53,7 +57,7 @@ def silver_customers(raw: DataFrame, loaded_at: dt.datetime) -> DataFrame:
     """
     order = [F.col("cst_create_date").desc_nulls_first(), *_customer_ties()]
     newest = latest(require_keys(raw, ["cst_id"]), ["cst_id"], order)
-    return newest.select(*_customer_columns(), stamp(loaded_at))
+    return newest.select(*_customer_columns(), stamp(loaded_at), *beside)
 
 
 def _customer_ties() -> list:
@@ -105,7 +109,9 @@ def customer_versions(raw: DataFrame) -> DataFrame:
     )
 
 
-def silver_products(raw: DataFrame, loaded_at: dt.datetime) -> DataFrame:
+def silver_products(
+    raw: DataFrame, loaded_at: dt.datetime, beside: Sequence[Column] = ()
+) -> DataFrame:
     """Every product version with category id, product code and validity.
 
     The validity window runs over the whole raw key, before the key is split,
@@ -124,6 +130,7 @@ def silver_products(raw: DataFrame, loaded_at: dt.datetime) -> DataFrame:
         F.col("prd_start_dt"),
         F.col("__end").alias("prd_end_dt"),
         stamp(loaded_at),
+        *beside,
     )
 
 
@@ -146,17 +153,22 @@ def sales_columns(strict: bool = True) -> list:
     ]
 
 
-def silver_sales(raw: DataFrame, loaded_at: dt.datetime, strict: bool = True) -> DataFrame:
+def silver_sales(
+    raw: DataFrame, loaded_at: dt.datetime, strict: bool = True, beside: Sequence[Column] = ()
+) -> DataFrame:
     """Every sales line with trimmed keys, parsed dates and repaired amounts.
 
     Map-only: no shuffle.  In strict mode an impossible calendar date or a
     zero divisor fails the job; otherwise those values become NULL.
     """
-    return raw.select(*sales_columns(strict), stamp(loaded_at))
+    return raw.select(*sales_columns(strict), stamp(loaded_at), *beside)
 
 
 def silver_demographics(
-    raw: DataFrame, loaded_at: dt.datetime, as_of: dt.date = DEFAULT_AS_OF
+    raw: DataFrame,
+    loaded_at: dt.datetime,
+    as_of: dt.date = DEFAULT_AS_OF,
+    beside: Sequence[Column] = (),
 ) -> DataFrame:
     """ERP demographics: 'NAS' prefix removed, future births nulled, gender standardized."""
     return raw.select(
@@ -164,21 +176,27 @@ def silver_demographics(
         null_after("bdate", as_of).alias("bdate"),
         standardize("gen", ERP_GENDER).alias("gen"),
         stamp(loaded_at),
+        *beside,
     )
 
 
-def silver_locations(raw: DataFrame, loaded_at: dt.datetime) -> DataFrame:
+def silver_locations(
+    raw: DataFrame, loaded_at: dt.datetime, beside: Sequence[Column] = ()
+) -> DataFrame:
     """ERP locations: dashes removed from ids, one spelling per country."""
     return raw.select(
         strip_chars("cid", "-").alias("cid"),
         standardize("cntry", COUNTRY).alias("cntry"),
         stamp(loaded_at),
+        *beside,
     )
 
 
-def silver_categories(raw: DataFrame, loaded_at: dt.datetime) -> DataFrame:
+def silver_categories(
+    raw: DataFrame, loaded_at: dt.datetime, beside: Sequence[Column] = ()
+) -> DataFrame:
     """ERP product categories, unchanged, with the load timestamp."""
-    return raw.select("id", "cat", "subcat", "maintenance", stamp(loaded_at))
+    return raw.select("id", "cat", "subcat", "maintenance", stamp(loaded_at), *beside)
 
 
 def build_table(
@@ -187,20 +205,21 @@ def build_table(
     loaded_at: dt.datetime,
     as_of: dt.date = DEFAULT_AS_OF,
     strict: bool = True,
+    beside: Sequence[Column] = (),
 ) -> DataFrame:
     """The silver table of bronze table ``name``."""
     if name == "crm_cust_info":
-        return silver_customers(raw, loaded_at)
+        return silver_customers(raw, loaded_at, beside)
     if name == "crm_prd_info":
-        return silver_products(raw, loaded_at)
+        return silver_products(raw, loaded_at, beside)
     if name == "crm_sales_details":
-        return silver_sales(raw, loaded_at, strict)
+        return silver_sales(raw, loaded_at, strict, beside)
     if name == "erp_cust_az12":
-        return silver_demographics(raw, loaded_at, as_of)
+        return silver_demographics(raw, loaded_at, as_of, beside)
     if name == "erp_loc_a101":
-        return silver_locations(raw, loaded_at)
+        return silver_locations(raw, loaded_at, beside)
     if name == "erp_px_cat_g1v2":
-        return silver_categories(raw, loaded_at)
+        return silver_categories(raw, loaded_at, beside)
     raise KeyError(name)
 
 

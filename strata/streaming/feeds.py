@@ -38,11 +38,15 @@ ALLOWED_LATENESS_DAYS = 7
 
 def read_feed_lines(spark: SparkSession, folder: str, pattern: str = "feed_lines*.parquet",
                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """Delivered lines as a stream of the Parquet files in ``folder`` matching ``pattern``."""
-    reader = spark.readStream.schema(FEED_LINES).option("pathGlobFilter", pattern)
+    """Delivered lines as a stream of the Parquet tables in ``folder`` matching ``pattern``.
+
+    A table is a single file or a folder of files.
+    """
+    reader = spark.readStream.schema(FEED_LINES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    # A stream may start from a single file only where its path is a pattern, hence the braces.
+    return reader.parquet(f"{folder.rstrip('/')}/{{{pattern}}}")
 
 
 def _run(stream: DataFrame, checkpoint: str, handler: Callable[[DataFrame, int], None]) -> None:

@@ -29,6 +29,17 @@ def lines(folder):
     return df.sort_values(["received_at", "file_name", "line_no"]).reset_index(drop=True)
 
 
+@pytest.fixture(scope="module")
+def in_files(folder, lines):
+    """The same tables, with the delivered lines as a folder of three files."""
+    copy = tempfile.mkdtemp(prefix="strata-in-files-")
+    table = os.path.join(copy, "feed_lines.parquet")
+    os.mkdir(table)
+    for i in range(3):
+        lines.iloc[i::3].to_parquet(os.path.join(table, f"part-{i}.parquet"))
+    return copy
+
+
 def expected_resends(lines: pd.DataFrame):
     first, out = {}, Counter()
     for r in lines.itertuples():
@@ -100,6 +111,14 @@ def test_arrival_monitor(spark, folder, lines):
     assert got == expected_monitor(lines)
 
 
+def test_arrival_monitor_of_a_table_in_files(spark, in_files, lines):
+    got = {
+        (r.feed, r.window_start): (r.files, r.data_lines, r.bad_lines)
+        for r in jobs.feed_arrival_monitor(spark, in_files).collect()
+    }
+    assert got == expected_monitor(lines)
+
+
 def test_daily_revenue(spark, folder, lines):
     got = {
         r.order_date: (r.lines, r.revenue, r.late_lines)

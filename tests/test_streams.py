@@ -103,6 +103,11 @@ def test_resend_detection(spark, folder, lines):
     assert got == expected_resends(lines)
 
 
+def test_resend_detection_in_a_table_in_files(spark, in_files, lines):
+    got = Counter(tuple(r) for r in jobs.feed_resend_detection(spark, in_files).collect())
+    assert got == expected_resends(lines)
+
+
 def test_arrival_monitor(spark, folder, lines):
     got = {
         (r.feed, r.window_start): (r.files, r.data_lines, r.bad_lines)

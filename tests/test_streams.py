@@ -132,6 +132,14 @@ def test_daily_revenue(spark, folder, lines):
     assert got == expected_revenue(lines, _sales_rows(spark, folder))
 
 
+def test_daily_revenue_of_a_table_in_files(spark, folder, in_files, lines):
+    got = {
+        r.order_date: (r.lines, r.revenue, r.late_lines)
+        for r in jobs.sales_stream_daily_revenue(spark, in_files).collect()
+    }
+    assert got == expected_revenue(lines, _sales_rows(spark, folder))
+
+
 def test_ingest_matches_batch(spark, folder):
     got = jobs.sales_stream_ingest(spark, folder)
     batch = streams.clean_sales_lines(spark.read.parquet(f"{folder}/feed_lines.parquet"))

@@ -146,6 +146,12 @@ def test_ingest_matches_batch(spark, folder):
     assert got.exceptAll(batch).count() == 0 and batch.exceptAll(got).count() == 0
 
 
+def test_ingest_of_a_table_in_files(spark, folder, in_files):
+    got = jobs.sales_stream_ingest(spark, in_files)
+    batch = streams.clean_sales_lines(spark.read.parquet(f"{folder}/feed_lines.parquet"))
+    assert got.exceptAll(batch).count() == 0 and batch.exceptAll(got).count() == 0
+
+
 def test_many_batches_and_restart(spark, folder, lines):
     """Deliveries split into monthly files, streamed one file per batch, then
     run again on the same checkpoint: results equal the single-batch ones."""

@@ -10,8 +10,10 @@ tables before it that the delivery does not touch (see
 - sales lie in months; new lines are added to theirs, and are only compared
   with earlier deliveries of these months to leave out what was sent before;
 - a customer keeps its key for good: new customers get the next numbers;
-- of the fact, new lines are joined with the dimensions, and months are only
-  joined again if a customer or product in them now has more or fewer rows.
+- of the fact, new lines are joined with the dimensions, and so are old lines
+  whose customer or product now has more or fewer rows; only their months are
+  written again.  The rows that come and go are logged, which tells what changed
+  without comparing the whole fact.
 
 Silver and gold of a run are published together.  A stopped call, repeated,
 goes on where it stopped:
@@ -40,9 +42,10 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from strata.functions import product_code, strip_chars, strip_prefix
-from strata.operators.dimensional import bounded_broadcast
+from strata.operators.dimensional import bounded_broadcast, lookup
 from strata.operators.history import latest
 from strata.operators.ordering import sequence_rows
 from strata.plans import gold, loads, silver
@@ -52,12 +55,15 @@ from strata.sources import parts as shared
 from strata.sources import publish as pub
 from strata.sources.parts import Version, key_range, load_versions, part_names, save_versions, write_parts
 from strata.sources.schemas import BRONZE, DELIVERED_FEEDS
+from strata.sources.storage import materialize
 
 FULL = "full"
 _LAYERS = ("silver", "gold")
 _ARRIVAL = ("received_at", "file_name", "line_no")
 _CARRIED = "received_at timestamp, file_name string, line_no long, line string"
 SALES = "crm_sales_details"
+# The rows that each run added to the fact (copies = 1) or took from it (-1).
+FACT_LOG = "fact_sales_log"
 
 
 @dataclass(frozen=True)
@@ -106,12 +112,14 @@ class Run:
         self.loaded_at = dt.datetime.now().replace(microsecond=0)
         self.done: dict[str, Version] = {}
 
-    def write(self, layer: str, name: str, rows: DataFrame, part: Column | str) -> Version:
-        return write_parts(rows, part, pub.table_path(self.root, layer, self.run_id, name))
+    def write(self, layer: str, name: str, rows: DataFrame, part: Column | str, gather: bool = True) -> Version:
+        return write_parts(rows, part, pub.table_path(self.root, layer, self.run_id, name), gather)
 
-    def renew(self, layer: str, name: str, rows: DataFrame, part: Column, parts: set[str]) -> Version:
+    def renew(
+        self, layer: str, name: str, rows: DataFrame, part: Column, parts: set[str], gather: bool = True
+    ) -> Version:
         """The table with ``rows`` in place of all rows of ``parts``."""
-        new = self.write(layer, name, rows, part)
+        new = self.write(layer, name, rows, part, gather)
         return self.before[name].without(parts).plus(new) if name in self.before else new
 
     def extend(self, layer: str, name: str, rows: DataFrame, part: Column) -> Version:
@@ -166,7 +174,8 @@ def _silver_sales(run: Run, base: DataFrame) -> None:
     stamp = silver.stamp(run.loaded_at)
     seen = f"{SALES}_lines"
     if run.lines is None:
-        run.done[SALES] = run.write("silver", SALES, base.select(*silver.sales_columns(strict=False), stamp), month)
+        cleaned = base.select(*silver.sales_columns(strict=False), stamp)
+        run.done[SALES] = run.write("silver", SALES, cleaned, month, gather=False)
         none = run.spark.createDataFrame([], "line string, sls_order_dt date")
         run.done[seen] = run.write("silver", seen, none, month)
         return
@@ -223,30 +232,61 @@ def _fan_out_changed(run: Run, name: str, key: str) -> DataFrame | None:
     if old == new:
         return None
     sides = [v.read(run.spark).select(key, F.lit(sign).alias("n")) for v, sign in ((old.only(new), -1), (new.only(old), 1))]
-    return sides[0].unionByName(sides[1]).groupBy(key).agg(F.sum("n").alias("n")).where("n <> 0 and " + key + " is not null").select(key)
+    changed = sides[0].unionByName(sides[1]).groupBy(key).agg(F.sum("n").alias("n"))
+    return materialize(changed.where("n <> 0 and " + key + " is not null").select(key), "changed-keys")
 
 
-def _fact(run: Run) -> Version:
-    """The fact, joined anew only for new lines and for months whose joins changed."""
-    dims = [run.done[name].read(run.spark) for name in ("dim_products", "dim_customers")]
+def _by_match(rows: DataFrame, product: str, products: DataFrame, customers: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+    """``rows`` that keep their match in the dimensions, and those to join again.
+
+    The former have one of ``products`` and none of ``customers``.
+    """
+    marked = lookup(rows, products.select(F.col("product_key").alias("__product")), F.col(product) == F.col("__product"))
+    keeps = F.col("__product").isNotNull()
+    if customers is not None:
+        marked = lookup(marked, customers.select(F.col("customer_id").alias("__customer")), F.col("sls_cust_id") == F.col("__customer"))
+        keeps &= F.col("__customer").isNull()
+    return marked.where(keeps).select(*rows.columns), marked.where(~keeps).select(*rows.columns)
+
+
+def _fact(run: Run) -> tuple[Version, Version]:
+    """The fact and its log, joined anew only for new lines and for old ones whose match may have changed."""
+    spark = run.spark
+    dims = [run.done[name].read(spark) for name in ("dim_products", "dim_customers")]
     sales, month = run.done[SALES], _month("order_date")
     if run.lines is None:
-        return run.write("gold", "fact_sales", gold.fact_sales(sales.read(run.spark), *dims), month)
-    old = run.before[SALES]
+        # Sales lie in files by month already.
+        fact = run.write("gold", "fact_sales", gold.fact_sales(sales.read(spark), *dims), month, gather=False)
+        return fact, Version(T.StructType([*fact.columns.fields, T.StructField("copies", T.IntegerType())]), ())
+    old, fact, log = run.before[SALES], run.before["fact_sales"], run.before[FACT_LOG]
     # Months that were joined into one folder hold old lines beside new ones.
-    again = {p.part for p in old.only(sales).pieces} | run.before["fact_sales"].crowded()
+    mixed = {p.part for p in old.only(sales).pieces}
+    again = fact.crowded()
     links = {"sls_cust_id": ("dim_customers", "customer_id"), "sls_prd_key": ("dim_products", "product_key")}
+    changed = {name: _fan_out_changed(run, name, key) for name, key in links.values()}
     for column, (name, key) in links.items():
-        changed = _fan_out_changed(run, name, key)
-        if changed is not None:
-            lines = old.read(run.spark).select(column, "sls_order_dt")
-            hit = lines.join(bounded_broadcast(changed), F.col(column) == F.col(key), "left_semi")
+        if changed[name] is not None:
+            lines = old.read(spark).select(column, "sls_order_dt")
+            hit = lines.join(bounded_broadcast(changed[name]), F.col(column) == F.col(key), "left_semi")
             again |= part_names(hit, _month("sls_order_dt"))
-    added = sales.only(old).without(again)
-    if not again and not added.pieces:
-        return run.before["fact_sales"]
-    rows = sales.read(run.spark, again).unionByName(added.read(run.spark))
-    return run.renew("gold", "fact_sales", gold.fact_sales(rows, *dims), month, again)
+    again -= mixed
+    added = sales.only(old).without(mixed)
+    if not again and not mixed and not added.pieces:
+        return fact, log
+    # A row of the fact does not tell which unknown product it had, so these are joined again too.
+    products = run.before["dim_products"].read(spark).select("product_key").distinct()
+    if changed["dim_products"] is not None:
+        products = products.join(changed["dim_products"], "product_key", "left_anti")
+    match = (materialize(products, "kept-products"), changed["dim_customers"])
+    kept, gone = _by_match(fact.read(spark, again), "product_key", *match)
+    lines = _by_match(old.read(spark, again), "sls_prd_key", *match)[1]
+    lines = lines.unionByName(sales.read(spark, mixed)).unionByName(added.read(spark))
+    new = gold.fact_sales(lines, *dims).withColumn("copies", F.lit(1))
+    gone = gone.unionByName(fact.read(spark, mixed)).withColumn("copies", F.lit(-1))
+    logged = run.write("gold", FACT_LOG, new.unionByName(gone), "all")
+    new = logged.read(spark).where("copies = 1").withColumn("__month", month).hint("rebalance", "__month")
+    new = new.drop("copies", "__month")
+    return run.renew("gold", "fact_sales", kept.unionByName(new), month, again | mixed, gather=False), log.plus(logged)
 
 
 def write_gold(run: Run) -> None:
@@ -270,7 +310,7 @@ def write_gold(run: Run) -> None:
     else:
         products = gold.dim_products(*(now[n].read(run.spark) for n in goods))
         now["dim_products"] = run.write("gold", "dim_products", products, "all")
-    now["fact_sales"] = _fact(run)
+    now["fact_sales"], now[FACT_LOG] = _fact(run)
 
 
 def _write_run(run: Run, bronze: dict[str, DataFrame]) -> None:
@@ -331,7 +371,8 @@ def refresh_star(
             _write_run(Run(spark, root, _run_name(seq), before, landed, as_of), bronze)
         return last
 
-    catch_up()
+    with shared.open_files(spark):
+        catch_up()
     new = ledger.new_lines(lines)
     if not ledger.up_to_date(new):
         seq = ledger.last_seq() + 1
@@ -339,14 +380,17 @@ def refresh_star(
         landed = spark.read.parquet(f"{ledger.root}/lines/seq={seq}")
         ledger.write("quarantine", seq, feeds.quarantine(landed))
         ledger.commit(seq, new)
-    return changes(spark, root, FULL, _run_name(catch_up()))
+    with shared.open_files(spark):
+        last = catch_up()
+    return changes(spark, root, FULL, _run_name(last))
 
 
 def changes(spark: SparkSession, root: str, before: str, after: str) -> DataFrame:
     """Per silver and gold table, the rows of two runs and those only in one of them.
 
     Repeated rows count each time.  The load timestamp and the customer key are
-    left out of the comparison, and so is what both runs share.
+    left out of the comparison, and so is what both runs share.  Of the fact, only
+    the logged rows are compared.
     """
     names = {"silver": loads.BRONZE_TABLES, "gold": loads.GOLD_TABLES}
     first, second = versions(spark, root, before), versions(spark, root, after)
@@ -354,9 +398,10 @@ def changes(spark: SparkSession, root: str, before: str, after: str) -> DataFram
     for layer, name in ((layer, name) for layer in _LAYERS for name in names[layer]):
         old, new = first[name], second[name]
         columns = [c for c in new.columns.names if c not in ("dwh_create_date", "customer_key")]
-        sides = ((old.only(new), -1), (new.only(old), 1))
+        a, b, copies = (first[FACT_LOG], second[FACT_LOG], F.col("copies")) if name == "fact_sales" else (old, new, F.lit(1))
+        sides = ((a.only(b), -1), (b.only(a), 1))
         both = reduce(
-            DataFrame.unionByName, (v.read(spark).select(*columns, F.lit(sign).alias("__sign")) for v, sign in sides)
+            DataFrame.unionByName, (v.read(spark).select(*columns, (copies * sign).alias("__sign")) for v, sign in sides)
         )
         gained = both.groupBy(*columns).agg(F.sum("__sign").alias("gained"))
 

@@ -34,6 +34,9 @@ CUSTOMER_ORDER = [
 ]
 
 
+# So many pairs of a customer's key and id are broadcast; they take some 100 MB.
+_KEY_ROWS = 2_000_000
+
 # Bits of a permanent key that number the customer; higher ones number its rows.
 _KEY_BITS = 40
 
@@ -130,7 +133,7 @@ def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> D
     prod = products.select(F.col("product_key"))
     cust = customers.select(F.col("customer_key"), F.col("customer_id"))
     lines = lookup(sales, prod, F.col("sls_prd_key") == F.col("product_key"))
-    lines = lookup(lines, cust, F.col("sls_cust_id") == F.col("customer_id"))
+    lines = lookup(lines, cust, F.col("sls_cust_id") == F.col("customer_id"), _KEY_ROWS)
     return lines.select(
         F.col("sls_ord_num").alias("order_number"),
         F.col("product_key"),

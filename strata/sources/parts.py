@@ -11,7 +11,8 @@ from __future__ import annotations
 
 import json
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,6 +24,8 @@ _PART = "__part"
 MOST_FOLDERS = 20
 # About so many rows share a range of keys.
 RANGE_ROWS = 1_000_000
+# So many files may be open in a task that writes the rows of many parts.
+OPEN_FILES = 100
 
 VERSION_SCHEMA = "table_name string, columns string, part string, folder string, rows long"
 
@@ -72,15 +75,30 @@ class Version:
         return {part for part, n in Counter(p.part for p in self.pieces).items() if n >= MOST_FOLDERS}
 
 
-def write_parts(rows: DataFrame, part: Column | str, folder: str) -> Version:
+@contextmanager
+def open_files(spark: SparkSession) -> Iterator[None]:
+    """Meanwhile, a task that writes many parts keeps a file open for each,
+    instead of sorting its rows by part, which may not fit in its memory."""
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(name)
+    spark.conf.set(name, OPEN_FILES)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def write_parts(rows: DataFrame, part: Column | str, folder: str, gather: bool = True) -> Version:
     """Write ``rows`` under ``folder``, dealt to the parts that ``part`` names.
 
     A part's name is text of letters, digits and ``-`` that starts with a
     letter.  Large parts are written by several tasks, small ones share a task.
+    Without ``gather``, rows are not shuffled: each task writes a file for every
+    part that it has rows of.  That suits large tables with few parts.
     """
     named = F.lit(part) if isinstance(part, str) else part
     dealt = rows.withColumn(_PART, named)
-    if not isinstance(part, str):
+    if gather and not isinstance(part, str):
         dealt = dealt.hint("rebalance", _PART)
     dealt.write.mode("overwrite").partitionBy(_PART).parquet(folder)
     fields = T.StructType([*rows.schema.fields, T.StructField(_PART, T.StringType())])

@@ -179,3 +179,21 @@ def test_keys_stay_and_only_touched_months_change(spark, bronze, monkeypatch):
     at_once = tempfile.mkdtemp(prefix="strata-star-")
     deliveries.refresh_star(spark, at_once, bronze, lines)
     assert _state(spark, at_once)[:2] == states[-1][:2]
+
+
+def test_only_lines_with_another_match_are_joined_again(spark, bronze):
+    """A product that becomes known changes its own line, not the others of the month."""
+    # Lines made up for the test: of a known product, and of two unknown ones.
+    sold = [("SO1", "P-1", 1, 20240101, None, None, 10, 1, 10)] * 5
+    sold += [(f"SO{i}", f"P-{i}", 1, 20240101, None, None, 10, 1, 10) for i in (8, 9)]
+    bronze["crm_sales_details"] = spark.createDataFrame(sold, BRONZE["crm_sales_details"])
+    bronze["erp_cust_az12"] = bronze["erp_cust_az12"].limit(0)
+    new = {"source_crm/prd_info/2024-02-01/1.csv": ["19,GR-PL-P-9,Pan,5,M,2024-01-01,"]}
+    root = tempfile.mkdtemp(prefix="strata-star-")
+    report = _report(deliveries.refresh_star(spark, root, bronze, _lines(spark, new, 1)))
+    assert report["fact_sales"] == (7, 7, 1, 1)
+    fact = pub.read_layer(spark, root, "gold", ["fact_sales"])["fact_sales"]
+    found = Counter((r.order_number, r.product_key, r.customer_key) for r in fact.collect())
+    assert found == {("SO1", "P-1", 1): 5, ("SO8", None, 1): 1, ("SO9", "P-9", 1): 1}
+    log = deliveries.versions(spark, root, pub.current_run(spark, root, "gold"))["fact_sales_log"].read(spark)
+    assert Counter((r.order_number, r.copies) for r in log.collect()) == {(n, c): 1 for n in ("SO8", "SO9") for c in (1, -1)}

@@ -176,8 +176,8 @@ def _silver_sales(run: Run, base: DataFrame) -> None:
     if run.lines is None:
         cleaned = base.select(*silver.sales_columns(strict=False), stamp)
         run.done[SALES] = run.write("silver", SALES, cleaned, month, gather=False)
-        none = run.spark.createDataFrame([], "line string, sls_order_dt date")
-        run.done[seen] = run.write("silver", seen, none, month)
+        line = [T.StructField("line", T.StringType()), T.StructField("sls_order_dt", T.DateType())]
+        run.done[seen] = Version(T.StructType(line), ())
         return
     new = run.delivered(SALES)
     if new is None:

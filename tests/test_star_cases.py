@@ -99,3 +99,13 @@ def test_customer_without_erp_rows(tables):
 def test_orphan_sale_is_kept(tables):
     (row,) = (r for r in tables["fact"] if r.order_number == "SO3")
     assert (row.product_key, row.customer_key, row.sls_cust_id) == (None, None, 99)
+
+
+def test_a_million_customers_do_not_shuffle_the_sales(spark):
+    raw = spark.createDataFrame([sale("SO1", "P-1", 7), sale("SO2", "P-1", -1)], BRONZE["crm_sales_details"])
+    products = spark.createDataFrame([("P-1",)], "product_key string")
+    customers = spark.range(1_200_000).selectExpr("id AS customer_id", "id + 1 AS customer_key")
+    fact = gold.fact_sales(raw.select(*silver.sales_columns(strict=False)), products, customers)
+    plan = fact._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("BroadcastHashJoin") == 2 and "hashpartitioning" not in plan
+    assert {(r.order_number, r.customer_key) for r in fact.collect()} == {("SO1", 8), ("SO2", None)}

@@ -37,13 +37,9 @@ def _checked(value: Column, field: T.StructField) -> Column:
                 F.concat(F.lit(f"{field.name}: text over {TEXT_LIMIT} characters: "), value)
             ).cast("string"),
         ).otherwise(value)
-    bad = value.isNotNull() & typed.isNull()
-    return F.when(
-        bad,
-        F.raise_error(F.concat(F.lit(f"{field.name}: not a {kind.simpleString()}: "), value)).cast(
-            kind
-        ),
-    ).otherwise(typed)
+    # The value is converted once; only what does not convert reaches the error.
+    message = F.concat(F.lit(f"{field.name}: not a {kind.simpleString()}: "), value)
+    return F.coalesce(typed, F.when(value.isNotNull(), F.raise_error(message).cast(kind)))
 
 
 def read_feed(

@@ -249,6 +249,10 @@ def _by_match(rows: DataFrame, product: str, products: DataFrame, customers: Dat
     return marked.where(keeps).select(*rows.columns), marked.where(~keeps).select(*rows.columns)
 
 
+def _no_log(fact: Version) -> Version:
+    return Version(T.StructType([*fact.columns.fields, T.StructField("copies", T.IntegerType())]), ())
+
+
 def _fact(run: Run) -> tuple[Version, Version]:
     """The fact and its log, joined anew only for new lines and for old ones whose match may have changed."""
     spark = run.spark
@@ -257,8 +261,9 @@ def _fact(run: Run) -> tuple[Version, Version]:
     if run.lines is None:
         # Sales lie in files by month already.
         fact = run.write("gold", "fact_sales", gold.fact_sales(sales.read(spark), *dims), month, gather=False)
-        return fact, Version(T.StructType([*fact.columns.fields, T.StructField("copies", T.IntegerType())]), ())
-    old, fact, log = run.before[SALES], run.before["fact_sales"], run.before[FACT_LOG]
+        return fact, _no_log(fact)
+    old, fact = run.before[SALES], run.before["fact_sales"]
+    log = run.before.get(FACT_LOG, _no_log(fact))
     # Months that were joined into one folder hold old lines beside new ones.
     mixed = {p.part for p in old.only(sales).pieces}
     again = fact.crowded()
@@ -398,7 +403,9 @@ def changes(spark: SparkSession, root: str, before: str, after: str) -> DataFram
     for layer, name in ((layer, name) for layer in _LAYERS for name in names[layer]):
         old, new = first[name], second[name]
         columns = [c for c in new.columns.names if c not in ("dwh_create_date", "customer_key")]
-        a, b, copies = (first[FACT_LOG], second[FACT_LOG], F.col("copies")) if name == "fact_sales" else (old, new, F.lit(1))
+        # A full load of an earlier release has no log, so its whole fact is compared.
+        logged = name == "fact_sales" and FACT_LOG in first
+        a, b, copies = (first[FACT_LOG], second[FACT_LOG], F.col("copies")) if logged else (old, new, F.lit(1))
         sides = ((a.only(b), -1), (b.only(a), 1))
         both = reduce(
             DataFrame.unionByName, (v.read(spark).select(*columns, (copies * sign).alias("__sign")) for v, sign in sides)

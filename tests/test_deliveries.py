@@ -197,3 +197,13 @@ def test_only_lines_with_another_match_are_joined_again(spark, bronze):
     assert found == {("SO1", "P-1", 1): 5, ("SO8", None, 1): 1, ("SO9", "P-9", 1): 1}
     log = deliveries.versions(spark, root, pub.current_run(spark, root, "gold"))["fact_sales_log"].read(spark)
     assert Counter((r.order_number, r.copies) for r in log.collect()) == {(n, c): 1 for n in ("SO8", "SO9") for c in (1, -1)}
+
+
+def test_a_warehouse_without_a_log_goes_on(spark, bronze, monkeypatch):
+    def unlogged(*args, read=deliveries.versions):
+        return {name: v for name, v in read(*args).items() if name != "fact_sales_log"}
+
+    monkeypatch.setattr(deliveries, "versions", unlogged)
+    root = tempfile.mkdtemp(prefix="strata-star-")
+    report = _report(deliveries.refresh_star(spark, root, bronze, _lines(spark, FIRST, 1)))
+    assert report["fact_sales"] == (4, 3, 1, 2)
